@@ -62,4 +62,4 @@ def file_date(file_name: Column | str) -> Column:
     NULL when they do not form a valid ``YYYY-MM-DD`` date.
     """
     head = F.substring(_c(file_name), 1, 10)
-    return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, F.lit("yyyy-MM-dd")))
+    return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
