@@ -169,3 +169,34 @@ def airport_pair_weekly(traffic: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("route").alias("routes"),
     )
+
+
+def lookup_level_ends(
+    traffic: DataFrame,
+    admins: DataFrame,
+    levels: Sequence[str] = ("admin1", "admin2", "admin3", "admin4", "admin5"),
+    keep: Sequence[str] = ("year", "week", MEASURE),
+    max_lookup_rows: int = LOOKUP_BROADCAST_ROWS,
+) -> DataFrame:
+    """Rows with ``level, orig, dest`` for several lookup levels from one scan.
+
+    The lookup is joined once with all needed ids, then each joined row is
+    exploded into one row per level, so N levels cost one pass over the
+    traffic instead of N.
+    """
+    depths = [parse_level(lv) for lv in levels]
+    if 0 in depths:
+        raise ValueError("admin0 takes the country columns; use level_ends for it")
+    ids = [f"id_{d}" for d in sorted(set(depths))]
+    keep = list(dict.fromkeys(keep))
+    needed = list(dict.fromkeys([*keep, "origin_airport", "destination_airport"]))
+    joined = attach_admins(traffic.select(*needed), admins.select("iata_code", *ids), ids, max_lookup_rows)
+    per_level = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(lv).alias("level"), F.col(f"o_id_{d}").alias("orig"), F.col(f"d_id_{d}").alias("dest"))
+                for lv, d in zip(levels, depths)
+            ]
+        )
+    )
+    return joined.select(*keep, per_level.alias("_e")).select(*keep, "_e.level", "_e.orig", "_e.dest")

@@ -24,10 +24,16 @@ PART_COLUMNS = ("year", "week", "cnt", "orig", "dest")
 def write_flow_parts(flows: DataFrame, path: str, sample_airports: bool = False) -> None:
     """Store flows as headerless CSV parts: year, week, cnt, orig, dest[, airports].
 
-    Refuses to write into an existing folder.
+    Refuses to write into an existing folder. NULL is written as an empty
+    field, so an id that is empty text reads back as NULL.
     """
     cols = [*PART_COLUMNS, *(("origin_airport", "destination_airport") if sample_airports else ())]
-    flows.select(*cols).write.mode("errorifexists").csv(path)
+    _keep_spaces(flows.select(*cols).write.mode("errorifexists")).csv(path)
+
+
+def _keep_spaces(writer):
+    """CSV writers trim leading and trailing spaces by default; codes may carry them."""
+    return writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
 
 
 def part_schema(fields: Sequence[str]) -> T.StructType:
@@ -56,24 +62,25 @@ def write_weekly_edges(
     partition_by: Sequence[str] = ("week_start",),
     files_per_week: int = 1,
     max_records_per_file: int | None = None,
+    overwrite: str = "dynamic",
 ) -> None:
     """Publish edges as one CSV edge list per week (and per any leading partition key).
 
     ``mode="append"`` adds a batch to weeks that already exist without merging
-    equal pairs; ``"overwrite"`` with dynamic partition overwrite replaces only
-    the weeks present in ``edges``. Undated edges raise before anything is
-    written.
+    equal pairs; ``"overwrite"`` replaces only the weeks present in ``edges``
+    (``overwrite="dynamic"``) or the whole folder (``overwrite="static"``).
+    Undated edges raise before anything is written.
     """
     _check_dated(edges)
     keys = [F.col(c) for c in partition_by]
     if files_per_week > 1:
         keys.append(F.pmod(F.xxhash64("orig", "dest"), F.lit(files_per_week)))
-    writer = (
+    writer = _keep_spaces(
         edges.select(*partition_by, "orig", "dest", "cnt")
         .repartition(*keys)
         .write.mode(mode)
         .option("header", True)
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", overwrite)
     )
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
