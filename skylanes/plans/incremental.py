@@ -72,7 +72,7 @@ def publish_files(
     files: DataFrame,
     admins: DataFrame | None,
     calendar: DataFrame,
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """Store the flows of ``files`` and republish the weeks they touch.
 
     ``rows`` are the traffic rows of those files; ``files`` has one
@@ -94,7 +94,7 @@ def publish_files(
     merged.write.parquet(merged_path)
     staged = spark.read.parquet(merged_path).withColumn("level", F.lit(level))
     sk.write_weekly_edges(staged, state.published, mode="overwrite", partition_by=("level", "week_start"))
-    return spark.read.parquet(touched_path)
+    return spark.read.parquet(touched_path), spark.read.parquet(merged_path)
 
 
 def record_loads(spark: SparkSession, state: LoadState, level: str, names: list[str]) -> None:
@@ -136,11 +136,9 @@ def load_pending(
         return spark.createDataFrame([], "week_start date, orig string, dest string, cnt bigint")
     files = spark.createDataFrame([(n,) for n in names], "source_file string")
     rows = traffic.join(bounded_broadcast(files, FILE_BROADCAST_ROWS), "source_file", "left_semi")
-    touched = publish_files(spark, state, level, rows, files, admins, calendar)
+    _touched, merged = publish_files(spark, state, level, rows, files, admins, calendar)
     record_loads(spark, state, level, names)
-    return read_published(spark, state, level).join(
-        bounded_broadcast(touched, SMALL_BROADCAST_ROWS), "week_start", "left_semi"
-    )
+    return merged.select(*EDGE_COLUMNS)
 
 
 def incremental_load(spark: SparkSession, data_dir: str, level: str = "admin1", state: str | None = None) -> DataFrame:

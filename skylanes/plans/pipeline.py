@@ -18,6 +18,7 @@ from skylanes.operators.weeks import dated_flows, with_week_start, year_anchors
 from skylanes.schemas import DEFAULT_PART_FIELDS, LEVELS, parse_level
 from skylanes.session import work_dir
 from skylanes.sinks import edges as sk
+from skylanes.sinks.layout import by_output_partition, stage
 from skylanes.sources.flow_parts import parse_flow_lines
 from skylanes.sources.tables import read_table
 
@@ -108,7 +109,7 @@ def extract_to_weekly_edges(
     ``orig,dest,cnt``), ``set_aside/`` with rows whose year has no calendar
     anchor (their number goes to ``set_aside_count/``) and, at levels 1-5,
     ``unmapped_airports/`` with airports that cannot be placed. Returns the
-    edges as written.
+    published edges, from the staged copy they were written from.
     """
     parse_level(level)
     output = output or work_dir(spark, "extract_to_weekly_edges")
@@ -121,9 +122,9 @@ def extract_to_weekly_edges(
         qa.airports_without_admin(traffic, admins, level).write.mode("errorifexists").parquet(
             f"{output}/unmapped_airports"
         )
-    edges = dated_flows(traffic, year_anchors(calendar), level, admins)
+    edges = stage(dated_flows(traffic, year_anchors(calendar), level, admins), work_dir(spark, "staged_edges"))
     sk.write_weekly_edges(edges, f"{output}/edges")
-    return sk.read_weekly_edges(spark, f"{output}/edges").select("week_start", "orig", "dest", "cnt")
+    return edges.select("week_start", "orig", "dest", "cnt")
 
 
 def aggregate_extract_file(
@@ -205,14 +206,15 @@ def publish_flow_parts(
 ) -> DataFrame:
     """Date stored aggregate part lines and publish them as weekly edge lists per level.
 
-    Returns the published edges as read back.
+    Returns the published edges, from the staged copy they were written from.
     """
     output = output or work_dir(spark, "publish_flow_parts")
     edges = dated_part_edges(
         read_table(spark, data_dir, "flow_parts"), read_table(spark, data_dir, "week_definitions"), fields
     )
+    edges = stage(edges, work_dir(spark, "staged_edges"))
     sk.write_weekly_edges(edges, output, partition_by=("level", "week_start"))
-    return sk.read_weekly_edges(spark, output, LEVEL_PARTITIONS).select("level", "week_start", "orig", "dest", "cnt")
+    return edges.select("level", "week_start", "orig", "dest", "cnt")
 
 
 def all_level_flows(traffic: DataFrame, admins: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -234,13 +236,14 @@ def backfill_all_levels(spark: SparkSession, data_dir: str, output: str | None =
     """Rebuild the dated weekly edge lists of all six levels in one run.
 
     The output folder is replaced as a whole (static overwrite), so no week
-    of an earlier build survives at any level. Returns the edges as written.
+    of an earlier build survives at any level. Returns the edges, from the
+    staged copy they were written from.
     """
     output = output or work_dir(spark, "backfill_all_levels")
     traffic, admins, calendar = _inputs(spark, data_dir, "admin1")
-    edges = all_level_flows(traffic, admins, calendar)
+    edges = stage(all_level_flows(traffic, admins, calendar), work_dir(spark, "staged_edges"))
     sk.write_weekly_edges(edges, output, mode="overwrite", partition_by=("level", "week_start"), overwrite="static")
-    return sk.read_weekly_edges(spark, output, LEVEL_PARTITIONS).select("level", "week_start", "orig", "dest", "cnt")
+    return edges.select("level", "week_start", "orig", "dest", "cnt")
 
 
 def write_file_flows(flows: DataFrame, store: str, level: str) -> None:
@@ -249,8 +252,11 @@ def write_file_flows(flows: DataFrame, store: str, level: str) -> None:
     Dynamic partition overwrite replaces only the files present in ``flows``.
     """
     (
-        flows.select(F.lit(level).alias("level"), "source_file", "week_start", "orig", "dest", "cnt")
-        .repartition("level", "source_file")
+        by_output_partition(
+            flows.select(F.lit(level).alias("level"), "source_file", "week_start", "orig", "dest", "cnt"),
+            "level",
+            "source_file",
+        )
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("level", "source_file")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skylanes.schemas import EDGE_SCHEMA, FLOW_PART_TYPES
+from skylanes.sinks.layout import by_output_partition
 
 PART_COLUMNS = ("year", "week", "cnt", "orig", "dest")
 
@@ -51,6 +52,9 @@ def read_flow_parts(spark: SparkSession, path: str, fields: Sequence[str] = PART
 
 
 def _check_dated(edges: DataFrame) -> None:
+    """Raise if any edge lacks a week. Free when the plan already proves the column non-NULL."""
+    if not edges.schema["week_start"].nullable:
+        return
     if edges.where(F.col("week_start").isNull()).limit(1).count():
         raise ValueError("edges without a week_start (year missing from the calendar) cannot be published")
 
@@ -76,8 +80,7 @@ def write_weekly_edges(
     if files_per_week > 1:
         keys.append(F.pmod(F.xxhash64("orig", "dest"), F.lit(files_per_week)))
     writer = _keep_spaces(
-        edges.select(*partition_by, "orig", "dest", "cnt")
-        .repartition(*keys)
+        by_output_partition(edges.select(*partition_by, "orig", "dest", "cnt"), *keys)
         .write.mode(mode)
         .option("header", True)
         .option("partitionOverwriteMode", overwrite)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skylanes.functions.columns import file_date
+from skylanes.sinks.layout import by_output_partition
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -97,16 +98,15 @@ def adopt_existing(spark: SparkSession, state: LoadState, ledger: DataFrame, pub
     ledger.select(*LEDGER_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(state.ledger)
     dated = published.withColumn("week_start", file_date("file_name")).where(F.col("week_start").isNotNull())
     (
-        dated.groupBy("level", "week_start", "orig", "dest")
-        .agg(F.sum("cnt").alias("cnt"))
-        .repartition("level", "week_start")
+        by_output_partition(
+            dated.groupBy("level", "week_start", "orig", "dest").agg(F.sum("cnt").alias("cnt")), "level", "week_start"
+        )
         .write.mode("errorifexists")
         .partitionBy("level", "week_start")
         .parquet(state.baseline)
     )
     (
-        dated.select("level", "week_start", "orig", "dest", "cnt")
-        .repartition("level", "week_start")
+        by_output_partition(dated.select("level", "week_start", "orig", "dest", "cnt"), "level", "week_start")
         .write.mode("errorifexists")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)

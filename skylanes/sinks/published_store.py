@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skylanes.operators.joins import SMALL_BROADCAST_ROWS, bounded_broadcast
 from skylanes.operators.published import compact_edges, weeks_with_repeats
+from skylanes.sinks.layout import by_output_partition
 
 STORE_KEYS = ("level", "file_name")
 
@@ -18,8 +19,7 @@ STORE_KEYS = ("level", "file_name")
 def snapshot_published(published: DataFrame, store: str) -> None:
     """Copy published edges into a new store, one partition per level and week file."""
     (
-        published.select(*STORE_KEYS, "orig", "dest", "cnt")
-        .repartition(*STORE_KEYS)
+        by_output_partition(published.select(*STORE_KEYS, "orig", "dest", "cnt"), *STORE_KEYS)
         .write.mode("errorifexists")
         .partitionBy(*STORE_KEYS)
         .parquet(store)
@@ -46,9 +46,7 @@ def compact_store(spark: SparkSession, store: str, staging: str) -> int:
     touched = current.join(bounded_broadcast(weeks, SMALL_BROADCAST_ROWS * 10), list(STORE_KEYS), "left_semi")
     compact_edges(touched).write.mode("errorifexists").parquet(staging)
     (
-        spark.read.parquet(staging)
-        .select(*STORE_KEYS, "orig", "dest", "cnt")
-        .repartition(*STORE_KEYS)
+        by_output_partition(spark.read.parquet(staging).select(*STORE_KEYS, "orig", "dest", "cnt"), *STORE_KEYS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*STORE_KEYS)

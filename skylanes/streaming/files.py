@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from skylanes.functions.columns import WEEKLY_MARKER, dataset_name, is_weekly_extract
 from skylanes.schemas import TRAFFIC_SCHEMA
+from skylanes.sinks.layout import by_output_partition
 
 
 def extract_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -70,7 +71,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 def replace_file_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("source_file",)) -> None:
     """Write ``df`` replacing only the partitions it holds (one per source file)."""
     (
-        df.repartition(*partition_by)
+        by_output_partition(df, *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

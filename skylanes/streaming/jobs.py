@@ -181,7 +181,7 @@ def incremental_stream(
             return
         files = spark.createDataFrame([(n,) for n in names], "source_file string")
         rows = batch.join(bounded_broadcast(files, FILE_BROADCAST_ROWS), "source_file", "left_semi")
-        touched = publish_files(spark, load_state, level, rows, files, admins, calendar)
+        touched, _merged = publish_files(spark, load_state, level, rows, files, admins, calendar)
         append_new(touched, touched_log, ["week_start"])
         record_loads(spark, load_state, level, names)
 
