@@ -207,7 +207,7 @@ def propagate_mass(edges: DataFrame, seed: str, steps: int) -> DataFrame:
     return mass.where(F.col("mass") > 0)
 
 
-def label_communities(edges: DataFrame, nodes: DataFrame, rounds: int = 20) -> DataFrame:
+def label_communities(edges: DataFrame, nodes: DataFrame, rounds: int = 10) -> DataFrame:
     """``node, community`` by weighted label propagation on the undirected graph.
 
     Each round a node takes the label carrying the most weight among its

@@ -17,7 +17,7 @@ from skylanes.operators.weeks import with_week_start, year_anchors
 from skylanes.schemas import TRAFFIC_COLUMNS, parse_level
 
 # Broadcast bound for candidate hashes of repeated extract lines.
-DUPLICATE_CANDIDATE_ROWS = 20_000_000
+DUPLICATE_CANDIDATE_ROWS = 5_000_000
 
 
 def _codes(admins: DataFrame) -> DataFrame:

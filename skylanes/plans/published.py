@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from skylanes.operators import published as pb
 from skylanes.operators.joins import SMALL_BROADCAST_ROWS, bounded_broadcast
-from skylanes.operators.weeks import dated_flows, year_anchors
+from skylanes.operators import flows as fl
+from skylanes.operators.weeks import with_week_start, year_anchors
 from skylanes.schemas import LEVELS
 from skylanes.session import work_dir
 from skylanes.sinks import published_store as ps
-from skylanes.sources.manifest import loaded_files
 from skylanes.sources.tables import read_table
 
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
@@ -97,18 +97,28 @@ def compact_published_weeks(spark: SparkSession, data_dir: str, store: str | Non
 def recomputed_loaded_flows(
     traffic: DataFrame, admins: DataFrame, calendar: DataFrame, ledger: DataFrame, levels: list[str]
 ) -> DataFrame:
-    """Dated flows per level over the files the ledger records as loaded at that level."""
-    anchors = year_anchors(calendar)
+    """Dated flows per level over the files the ledger records as loaded at that level.
+
+    At most two scans of the traffic: one for admin0 (country columns) and
+    one whose lookup join is exploded over the requested levels 1-5. Rows are
+    first cut to files loaded at any level, then to the (level, file) pairs
+    of the ledger, a small broadcast table.
+    """
+    loaded = ledger.where(F.col("level").isin(levels)).select("level", "source_file").distinct()
+    loaded = bounded_broadcast(loaded, SMALL_BROADCAST_ROWS * 10)
+    files = bounded_broadcast(loaded.select("source_file").distinct(), SMALL_BROADCAST_ROWS * 10)
+    rows = traffic.where(F.col("week").isNotNull()).join(files, "source_file", "left_semi")
+    keep = ["source_file", "year", "week", fl.MEASURE]
     parts = []
-    for level in levels:
-        files = bounded_broadcast(loaded_files(ledger, level), SMALL_BROADCAST_ROWS * 10)
-        rows = traffic.join(files, "source_file", "left_semi")
-        flows = dated_flows(rows, anchors, level, admins if level != "admin0" else None)
-        parts.append(flows.select(F.lit(level).alias("level"), "week_start", "orig", "dest", "cnt"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if "admin0" in levels:
+        parts.append(fl.level_ends(rows, "admin0", None, keep).withColumn("level", F.lit("admin0")))
+    areas = [lv for lv in levels if lv != "admin0"]
+    if areas:
+        parts.append(fl.lookup_level_ends(rows, admins, areas, keep))
+    ends = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    ends = ends.join(loaded, ["level", "source_file"], "left_semi")
+    dated = with_week_start(ends, year_anchors(calendar)).where(F.col("week_start").isNotNull())
+    return dated.groupBy("level", "week_start", "orig", "dest").agg(fl.sum_measure())
 
 
 def published_drift(spark: SparkSession, data_dir: str) -> DataFrame:
