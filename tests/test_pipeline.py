@@ -152,3 +152,28 @@ def test_incremental_in_two_runs_equals_one(spark, scratch):
         spark_rows(inc.read_published(spark, two, "admin1")), spark_rows(inc.read_published(spark, one, "admin1"))
     )
     assert inc.load_pending(spark, two, "admin1", files, traffic, admins, calendar).count() == 0
+
+
+def test_publishing_undated_edges_raises_before_writing(spark, scratch):
+    import os
+
+    from skylanes.sinks import edges as sk
+
+    rows = [(None, "a", "b", 1), (dt.date(2015, 1, 5), "a", "b", 2)]
+    edges = spark.createDataFrame(rows, "week_start date, orig string, dest string, cnt bigint")
+    with pytest.raises(ValueError):
+        sk.write_weekly_edges(edges, scratch)
+    assert not os.path.exists(scratch.removeprefix("file:"))
+
+
+def test_weekly_csv_keeps_spaces_quotes_and_nulls(spark, scratch):
+    from skylanes.sinks import edges as sk
+
+    # Made-up ids exercising quoting, surrounding spaces and unknown areas.
+    rows = [(dt.date(2015, 1, 5), "a,b", " x ", 1), (dt.date(2015, 1, 12), None, "y", None)]
+    edges = spark.createDataFrame(rows, "week_start date, orig string, dest string, cnt bigint")
+    sk.write_weekly_edges(edges, scratch)
+    back = sk.read_weekly_edges(spark, scratch).select("week_start", "orig", "dest", "cnt")
+    assert_same_rows(spark_rows(back), rows)
+    header = spark.read.text(f"{scratch}/week_start=2015-01-05").first()[0]
+    assert header == "orig,dest,cnt"
