@@ -177,3 +177,32 @@ def test_weekly_csv_keeps_spaces_quotes_and_nulls(spark, scratch):
     assert_same_rows(spark_rows(back), rows)
     header = spark.read.text(f"{scratch}/week_start=2015-01-05").first()[0]
     assert header == "orig,dest,cnt"
+
+
+def test_compaction_second_run_rewrites_nothing(spark, scratch):
+    from skylanes.plans import published as pj
+    from skylanes.sinks import published_store as ps
+
+    d = data_dir("sf0.001")
+    store = f"{scratch}/store"
+    ps.snapshot_published(read_table(spark, d, "published_edges"), store)
+    first = ps.compact_store(spark, store, f"{scratch}/stage1")
+    assert first > 0
+    rows = spark_rows(ps.read_store(spark, store))
+    assert ps.compact_store(spark, store, f"{scratch}/stage2") == 0
+    assert_same_rows(spark_rows(pj.compact_published_weeks(spark, d, store)), rows)
+
+
+def test_rewriting_one_file_leaves_other_files(spark, scratch):
+    from pyspark.sql import functions as F
+
+    d = data_dir("sf0.001")
+    before = spark_rows(pl.flows_by_source_file(spark, d, "admin1", scratch))
+    one = sorted({r[0] for r in before})[0]
+    changed = spark.createDataFrame(
+        [(one, dt.date(2015, 1, 5), "x", "y", 7)], "source_file string, week_start date, orig string, dest string, cnt bigint"
+    )
+    pl.write_file_flows(changed, scratch, "admin1")
+    after = spark.read.parquet(scratch).where(F.col("level") == "admin1").select("source_file", "week_start", "orig", "dest", "cnt")
+    expected = [r for r in before if r[0] != one] + [(one, dt.date(2015, 1, 5), "x", "y", 7)]
+    assert_same_rows(spark_rows(after), expected)
