@@ -15,6 +15,8 @@ from skylanes.operators.flows import MEASURE
 from skylanes.operators.joins import LOOKUP_BROADCAST_ROWS, SMALL_BROADCAST_ROWS, bounded_broadcast
 from skylanes.operators.weeks import with_week_start, year_anchors
 from skylanes.schemas import TRAFFIC_COLUMNS, parse_level
+from skylanes.session import work_dir
+from skylanes.sinks.layout import stage
 
 # Broadcast bound for candidate hashes of repeated extract lines.
 DUPLICATE_CANDIDATE_ROWS = 5_000_000
@@ -100,14 +102,16 @@ def duplicate_extract_rows(traffic: DataFrame) -> DataFrame:
     """Groups of identical extract lines (all 35 provider columns) with more than one member.
 
     A first pass shuffles only a 64-bit hash per line to find candidate
-    groups; when the candidates fit the broadcast bound, only those lines take
+    groups (staged once below the shared folder); when the candidates fit the
+    broadcast bound, only those lines take
     part in the exact grouping on all columns, so the wide rows of unique
     lines are never shuffled. Hash collisions only add candidates; the exact
     grouping decides.
     """
     line_hash = F.xxhash64(*TRAFFIC_COLUMNS)
-    candidates = (
-        traffic.select(line_hash.alias("_h")).groupBy("_h").count().where(F.col("count") > 1).select("_h")
+    candidates = stage(
+        traffic.select(line_hash.alias("_h")).groupBy("_h").count().where(F.col("count") > 1).select("_h"),
+        work_dir(traffic.sparkSession, "duplicate_candidates"),
     )
     rows = candidates.limit(DUPLICATE_CANDIDATE_ROWS + 1).count()
     lines = traffic.select(*TRAFFIC_COLUMNS, "source_file")
