@@ -44,6 +44,33 @@ def read_traffic_text(
     return df.withColumn("source_file", name).withColumn("dataset", dataset_name(name))
 
 
+def read_traffic_inferred(spark: SparkSession, paths: Sequence[str], sep: str = "\t") -> DataFrame:
+    """Extract rows with types inferred per file and columns bound by header name.
+
+    For extracts whose column order is not fixed: each file is read on its
+    own (a multi-file inferred read would bind later files by position) and
+    the files are stacked by column name. Inference costs an extra pass over
+    every file, so the declared-schema reader is the default.
+    """
+    frames = []
+    for path in paths:
+        df = (
+            spark.read.option("header", True)
+            .option("sep", sep)
+            .option("nullValue", "NULL")
+            .option("inferSchema", True)
+            .option("mode", "FAILFAST")
+            .csv(path)
+        )
+        frames.append(df.withColumn("source_file", F.col("_metadata.file_name")))
+    if not frames:
+        raise ValueError("no extract files given")
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
 def read_airport_admins_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """The airport lookup from a CSV with a header, columns bound by header name.
 
