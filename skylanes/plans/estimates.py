@@ -7,6 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from skylanes.operators import sketches as sk
 from skylanes.sources.tables import read_table
 
+# Reference SQL (DuckDB dialect): airport pairs carrying at least a thousandth of
+# all travellers, with their exact totals.
+HEAVY_HITTER_PAIRS_SQL = """
+WITH p AS (
+  SELECT origin_airport, destination_airport, sum(traffic_estimation) AS travellers
+  FROM traffic_extract GROUP BY origin_airport, destination_airport
+)
+SELECT origin_airport, destination_airport, CAST(travellers AS BIGINT) AS travellers FROM p
+WHERE travellers > 0 AND travellers >= 0.001 * (SELECT sum(traffic_estimation) FROM traffic_extract)
+"""
+
 
 def approx_distinct_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct destination airports per origin country and week."""

@@ -73,3 +73,11 @@ def test_sampled_totals_repeatable_and_close(spark):
     sample_rows = sum(r[3] for r in a)
     all_rows = duckdb_rows("SELECT count(*) FROM traffic_extract WHERE year IS NOT NULL AND origin_country IS NOT NULL", d)[0][0]
     assert abs(sample_rows - 0.01 * all_rows) < 5 * math.sqrt(0.01 * all_rows)
+
+
+def test_heavy_hitters_match_sql(spark):
+    from tests.support import assert_same_rows, spark_rows
+
+    for folder in ("sf0.01", "odd"):
+        d = data_dir(folder)
+        assert_same_rows(spark_rows(es.heavy_hitter_pairs(spark, d)), duckdb_rows(es.HEAVY_HITTER_PAIRS_SQL, d))
