@@ -150,7 +150,9 @@ def incremental_load(spark: SparkSession, data_dir: str, level: str = "admin1",
     """
     depth = parse_level(level)
     load_state = LoadState(state or work_dir(spark, "incremental_load"))
-    adopt_existing(spark, load_state, read_table(spark, data_dir, "load_ledger"), read_table(spark, data_dir, "published_edges"))
+    adopt_existing(
+        spark, load_state, read_table(spark, data_dir, "load_ledger"), read_table(spark, data_dir, "published_edges"), level
+    )
     return load_pending(
         spark,
         load_state,

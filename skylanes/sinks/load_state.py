@@ -76,41 +76,64 @@ class LoadState:
 
     def read_baseline(self, spark: SparkSession) -> DataFrame:
         if _exists(spark, self.baseline):
-            return spark.read.parquet(self.baseline).select("level", "week_start", "orig", "dest", "cnt")
+            stored = spark.read.schema("orig string, dest string, cnt bigint, level string, week_start date")
+            return stored.parquet(self.baseline).select("level", "week_start", "orig", "dest", "cnt")
         return spark.createDataFrame([], BASELINE_SCHEMA)
 
     def read_flows(self, spark: SparkSession) -> DataFrame:
         if _exists(spark, self.flows):
-            return spark.read.parquet(self.flows).select("level", "source_file", "week_start", "orig", "dest", "cnt")
+            stored = spark.read.schema(
+                "week_start date, orig string, dest string, cnt bigint, level string, source_file string"
+            )
+            return stored.parquet(self.flows).select("level", "source_file", "week_start", "orig", "dest", "cnt")
         return spark.createDataFrame([], FLOW_SCHEMA)
 
 
-def adopt_existing(spark: SparkSession, state: LoadState, ledger: DataFrame, published: DataFrame) -> None:
-    """Take over an earlier system's ledger and published edges, once.
+def adopt_existing(
+    spark: SparkSession, state: LoadState, ledger: DataFrame, published: DataFrame, level: str | None = None
+) -> None:
+    """Take over an earlier system's ledger and published edges.
 
-    The ledger rows are copied; the published rows become the baseline
-    (summed per pair, week and level, with the week from ``YYYY-MM-DD.csv``
-    names) and are also written as the initial published CSVs, unmerged, so
-    weeks no load touches stay exactly as they were.
+    The ledger rows are copied once. For ``level`` (or every level present in
+    ``published``), the published rows become that level's baseline (summed
+    per pair and week, the week from ``YYYY-MM-DD.csv`` names) and are also
+    written, unmerged, as its initial published CSVs, so weeks no load
+    touches stay exactly as they were. A level's partitions are written with
+    dynamic overwrite and a marker is written last, so a stop during
+    adoption is repaired by running it again.
     """
-    if _exists(spark, state.ledger) or _exists(spark, state.baseline):
-        return
-    ledger.select(*LEDGER_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(state.ledger)
-    dated = published.withColumn("week_start", file_date("file_name")).where(F.col("week_start").isNotNull())
-    (
-        by_output_partition(
-            dated.groupBy("level", "week_start", "orig", "dest").agg(F.sum("cnt").alias("cnt")), "level", "week_start"
+    if not _exists(spark, state.ledger):
+        ledger.select(*LEDGER_SCHEMA.fieldNames()).write.mode("overwrite").parquet(state.ledger)
+    if level is None:
+        levels = [r[0] for r in published.select("level").distinct().collect()]
+    else:
+        levels = [level]
+    for lv in levels:
+        marker = f"{state.root}/adopted/level={lv}"
+        if _exists(spark, marker):
+            continue
+        dated = (
+            published.where(F.col("level") == F.lit(lv))
+            .withColumn("week_start", file_date("file_name"))
+            .where(F.col("week_start").isNotNull())
         )
-        .write.mode("errorifexists")
-        .partitionBy("level", "week_start")
-        .parquet(state.baseline)
-    )
-    (
-        by_output_partition(dated.select("level", "week_start", "orig", "dest", "cnt"), "level", "week_start")
-        .write.mode("errorifexists")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .partitionBy("level", "week_start")
-        .csv(state.published)
-    )
+        (
+            by_output_partition(
+                dated.groupBy("level", "week_start", "orig", "dest").agg(F.sum("cnt").alias("cnt")), "level", "week_start"
+            )
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("level", "week_start")
+            .parquet(state.baseline)
+        )
+        (
+            by_output_partition(dated.select("level", "week_start", "orig", "dest", "cnt"), "level", "week_start")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .partitionBy("level", "week_start")
+            .csv(state.published)
+        )
+        spark.createDataFrame([(lv,)], "level string").write.mode("overwrite").parquet(marker)

@@ -168,7 +168,7 @@ def incremental_stream(
     parse_level(level)
     load_state = LoadState(f"{state}/{level}")
     if ledger is not None and published is not None:
-        adopt_existing(spark, load_state, ledger, published)
+        adopt_existing(spark, load_state, ledger, published, level)
     touched_log = f"{load_state.root}/touched"
 
     def handle(batch: DataFrame, _epoch: int) -> None:

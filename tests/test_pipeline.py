@@ -143,7 +143,7 @@ def test_incremental_in_two_runs_equals_one(spark, scratch):
     traffic, admins = read_table(spark, d, "traffic_extract"), read_table(spark, d, "airport_admins")
     calendar = read_table(spark, d, "week_definitions")
     for s in (one, two):
-        adopt_existing(spark, s, ledger, published)
+        adopt_existing(spark, s, ledger, published, "admin1")
     inc.load_pending(spark, one, "admin1", files, traffic, admins, calendar)
     first = files.where("file_name < 'od_traffic_W_2016'")
     inc.load_pending(spark, two, "admin1", first, traffic, admins, calendar)
