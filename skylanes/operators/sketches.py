@@ -18,17 +18,35 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
+# Groups whose sketch estimate is below this are counted exactly.
+EXACT_BELOW = 12
+
+
 def approx_distinct_destinations(traffic: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct destination airports per origin country and week."""
-    return (
-        traffic.where(
-            F.col("year").isNotNull()
-            & F.col("week").isNotNull()
-            & F.col("origin_country").isNotNull()
-            & F.col("destination_airport").isNotNull()
-        )
-        .groupBy("year", "week", "origin_country")
-        .agg(F.approx_count_distinct("destination_airport", rsd).alias("destinations"))
+    """Estimated distinct destination airports per origin country and week.
+
+    HyperLogLog++ estimates every group; groups whose estimate is below
+    ``EXACT_BELOW`` are then counted exactly, because register collisions can
+    make a small count come out one low. A sketch never over-counts a small
+    set, so every group with fewer than ``EXACT_BELOW`` destinations ends up
+    exact, and only the rows of those small groups are read a second time.
+    """
+    keys = ["year", "week", "origin_country"]
+    rows = traffic.where(
+        F.col("year").isNotNull()
+        & F.col("week").isNotNull()
+        & F.col("origin_country").isNotNull()
+        & F.col("destination_airport").isNotNull()
+    )
+    estimates = rows.groupBy(*keys).agg(F.approx_count_distinct("destination_airport", rsd).alias("estimate"))
+    small = estimates.where(F.col("estimate") < EXACT_BELOW).select(*keys)
+    exact = (
+        rows.join(small, keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.countDistinct("destination_airport").alias("exact"))
+    )
+    return estimates.join(exact, keys, "left").select(
+        *keys, F.coalesce("exact", "estimate").cast("bigint").alias("destinations")
     )
 
 

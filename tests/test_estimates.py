@@ -8,8 +8,12 @@ from skylanes.plans import estimates as es
 from tests.support import data_dir, duckdb_rows
 
 
-def test_approx_distinct_within_bounds(spark):
-    d = data_dir("sf0.01")
+import pytest
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_distinct_within_bounds(spark, folder):
+    d = data_dir(folder)
     exact = {
         (y, w, c): n
         for y, w, c, n in duckdb_rows(
