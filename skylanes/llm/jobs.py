@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylanes.llm import bpe, languages, licenses, toxicity
+from skylanes.llm import bpe, contamination, languages, licenses, toxicity
 from skylanes.llm.text import in_fold, tokenizer_file
 from skylanes.sources.tables import read_table
 
@@ -69,3 +69,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select(
         "doc_id", held_out.alias("held_out"), languages.language_column(docs, model).alias("_language")
     ).select("doc_id", "held_out", "_language.lang_pred", "_language.score")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words of every document that repeat benchmark passages, and name the items."""
+    found = contamination.contamination(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+    names = F.concat_ws(",", F.array_sort(F.transform("items", lambda i: i.cast("string"))))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(names.cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from skylanes.session import work_dir
 
-# The words of a text with its letters' case kept, as a regular expression.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# What stands between words.
+SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _WORD_BYTES = bytes(
     b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)
@@ -40,7 +40,7 @@ def utf8_values(column: pa.Array) -> list[bytes]:
 
 def words_column(text: Column) -> Column:
     """The words of a text as an array with their case kept; null has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS), "")
 
 
 def ascii_lower(text: Column) -> Column:
