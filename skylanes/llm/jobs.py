@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylanes.llm import bpe, contamination, languages, licenses, toxicity
+from skylanes.llm import bpe, contamination, fingerprints, languages, licenses, neighbours, toxicity
 from skylanes.llm.text import in_fold, tokenizer_file
 from skylanes.sources.tables import read_table
 
@@ -85,3 +85,28 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(names.cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document and an edited copy whose last third comes from the next document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    spread, following = neighbours.in_descending_ranges(docs, "doc_id")
+    third = F.floor(F.char_length("text") / 3).cast("int")
+    edited = F.concat(
+        F.substr("text", F.lit(1), F.char_length("text") - third), F.substr("_next_text", F.lit(1), third)
+    )
+    paired = (
+        fingerprints.with_fingerprint(spread, "text", "_print")
+        .withColumns({"_next_text": F.lead("text").over(following), "_next_print": F.lead("_print").over(following)})
+        .where(~F.col("_guest"))
+        .withColumn("_edited", edited)
+    )
+    return fingerprints.with_fingerprint(paired, "_edited", "_edited_print").select(
+        "doc_id",
+        F.char_length("text").cast("long").alias("n_chars"),
+        F.sha2(F.col("_edited").cast("binary"), 256).alias("edited_sha256"),
+        fingerprints.as_text(F.col("_print")).alias("fingerprint"),
+        fingerprints.as_text(F.col("_edited_print")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("_print"), F.col("_edited_print")).alias("near_edited"),
+        fingerprints.likeness(F.col("_print"), F.col("_next_print")).alias("near_next"),
+    )
