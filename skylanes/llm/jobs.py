@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylanes.llm import bpe, contamination, fingerprints, languages, licenses, neighbours, toxicity
+from skylanes.llm import bpe, contamination, fingerprints, languages, licenses, neighbours, toxicity, warc
 from skylanes.llm.text import in_fold, tokenizer_file
+from skylanes.session import work_dir
 from skylanes.sources.tables import read_table
 
 # Rows of one of three folds by document id are held out from learning.
@@ -110,3 +111,22 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         fingerprints.likeness(F.col("_print"), F.col("_edited_print")).alias("near_edited"),
         fingerprints.likeness(F.col("_print"), F.col("_next_print")).alias("near_next"),
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives in the shared folder and report what the archives hold."""
+    folder = work_dir(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    headers = "record_id string, record_type string, refers_to string, payload_digest string, payload_bytes bigint"
+    records = spark.read.format("warc").schema(headers).load(folder)
+
+    def page(column: str):
+        return F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+
+    return records.select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
