@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylanes.llm import bpe, contamination, fingerprints, languages, licenses, neighbours, toxicity, warc
+from skylanes.llm import bpe, class_lm, contamination, fingerprints, languages, licenses, neighbours, toxicity, warc
 from skylanes.llm.text import in_fold, tokenizer_file
 from skylanes.session import work_dir
 from skylanes.sources.tables import read_table
@@ -130,3 +132,20 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         page("refers_to").alias("refers_to"),
     )
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a class-based and a unigram model; a tenth of the documents teaches nothing."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = in_fold(F.col("doc_id"), 10, 0)
+    model, counts = class_lm.learn_class_model(docs.where(~held_out))
+    unigram = math.log10(model.total + class_lm.SMOOTHING * (model.distinct + 1))
+    return class_lm.score_texts(docs, model, counts).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.total).cast("long").alias("train_tokens"),
+        (F.col("log10_counts") - F.col("n_tokens") * unigram).alias("base_score"),
+        F.col("log10_probability").alias("score"),
+    )
