@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylanes.llm import bpe, class_lm, contamination, fingerprints, languages, licenses, neighbours, toxicity, warc
+from skylanes.llm import bpe, class_lm, contamination, fingerprints, languages, licenses, main_text, neighbours, toxicity, warc
 from skylanes.llm.text import in_fold, tokenizer_file
 from skylanes.session import work_dir
 from skylanes.sources.tables import read_table
@@ -149,3 +149,10 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("log10_counts") - F.col("n_tokens") * unigram).alias("base_score"),
         F.col("log10_probability").alias("score"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return main_text.with_main_text(read_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars")
+    )
