@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylanes.llm.text import ascii_lower, words_column
+from skylanes.llm.text import ascii_lower, stage, words_column
 from skylanes.operators.joins import bounded_broadcast
 
 WINDOW = 10
@@ -85,5 +85,6 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, key:
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that hold no benchmark window, with all their columns."""
-    return docs.join(window_hits(docs, items, window, key, text).select(key).distinct(), key, "left_anti")
+    """The documents that hold no benchmark window, with all their columns; a null key is never hit."""
+    hit = stage(window_hits(docs, items, window, key, text).select(key).distinct(), "contaminated")
+    return docs.join(bounded_broadcast(hit, BROADCAST_WINDOWS), key, "left_anti")

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylanes.llm import bpe, class_lm, contamination, fingerprints, languages, licenses, main_text, neighbours, toxicity, warc
+from skylanes.llm import bpe, class_lm, contamination, fingerprints, languages, licenses, main_text, near_copies as near_copies_of, neighbours, toxicity, warc
 from skylanes.llm.text import in_fold, tokenizer_file
 from skylanes.session import work_dir
 from skylanes.sources.tables import read_table
@@ -156,3 +156,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return main_text.with_main_text(read_table(spark, data_dir, "pages")).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars")
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the group of near copies of every document, and the one document of it to keep."""
+    groups = near_copies_of.near_copy_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("group_id")))
