@@ -29,10 +29,11 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 # Two texts at the threshold have an equal band with a probability of 1 - (1 - 0.8^5)^25 = 0.99995.
 BANDS, ROWS = 25, 5
-SIZE = BANDS * ROWS
+# Places of a signature; those beyond the bands only sharpen the estimate.
+SIZE = 256
 # Share of equal signature places below which two texts are taken as clearly under the threshold:
-# for texts at the threshold it lies five standard deviations lower.
-CLEARLY_LESS = 0.6
+# for texts at the threshold it lies over three standard deviations lower.
+CLEARLY_LESS = 0.72
 # Signatures compared with each other in one task.
 BLOCK = 1_000
 # Texts whose shingles are signed together.
@@ -208,8 +209,8 @@ def components(links: DataFrame) -> DataFrame:
 def open_pairs(members: DataFrame, sketches: DataFrame, roots: DataFrame, best_only: bool) -> DataFrame:
     """Likely pairs of texts that share a band but no group yet.
 
-    Signatures of a band are compared in blocks of at most ``BLOCK`` each, every
-    block with every other. With ``best_only`` a text gives only its best
+    Signatures of a band are compared in blocks of about ``BLOCK`` each, every
+    block with every other. With ``best_only`` a text gives only its likeliest
     partner in each other group, which is enough for most groups to meet.
     """
     grouped = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
@@ -228,8 +229,8 @@ def open_pairs(members: DataFrame, sketches: DataFrame, roots: DataFrame, best_o
         for i in range(len(rows)):
             others = (groups != groups[i]) & ((block != block[i]) if apart else (ids > ids[i]))
             others = np.flatnonzero(others)
-            equal = (places[others] == places[i]).mean(axis=1)
-            others, equal = others[equal >= CLEARLY_LESS], equal[equal >= CLEARLY_LESS]
+            equal = np.count_nonzero(places[others] == places[i], axis=1)
+            others, equal = others[equal >= CLEARLY_LESS * SIZE], equal[equal >= CLEARLY_LESS * SIZE]
             if best_only:
                 others = others[np.argsort(-equal, kind="stable")]
                 others = others[np.unique(groups[others], return_index=True)[1]]
@@ -260,8 +261,7 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     pairs = members.where("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
     links = stage(verified(stage(pairs, "pairs"), texts), "verified")
     for best_only in (True, False):
-        roots = components(links)
-        pairs = stage(open_pairs(members, sketches, roots, best_only), "pairs")
+        pairs = stage(open_pairs(members, sketches, components(links), best_only), "pairs")
         links = stage(links.union(verified(pairs, texts)), "verified")
     roots = components(links).select(F.col("id").alias("stands"), "root")
     return marked.select("id", "stands").join(bounded_broadcast(roots, BROADCAST_ROWS), "stands", "left").select(
