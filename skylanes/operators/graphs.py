@@ -12,6 +12,8 @@ one round.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,7 +85,8 @@ def pagerank(
     PageRank walk, so its stationary mass on them, renormalised, is the
     PageRank vector. Each step is then one sparse join and sum with no global
     total, so ``STEPS_PER_ROUND`` steps are chained between checkpoints.
-    Stops when the L1 change over a round drops below ``tol``.
+    Stops when the L1 change over a round drops below ``tol``, and raises if
+    ``max_steps`` are not enough for that.
     """
     n = nodes.count()
     if n == 0:
@@ -119,6 +122,8 @@ def pagerank(
         mass = step
         if change is not None and change < tol:
             break
+    else:
+        raise RuntimeError(f"scores still change by more than {tol} after {max_steps} steps")
     on_real = mass.where(F.col("node").isNotNull())
     total = on_real.agg(F.sum("x")).first()[0]
     return on_real.select("node", (F.col("x") / F.lit(total)).alias("score"))
@@ -134,12 +139,12 @@ def rank_scores(scores: DataFrame) -> DataFrame:
     return scores.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def bfs_hops(edges: DataFrame, seed: str, max_rounds: int = 10_000) -> DataFrame:
+def bfs_hops(edges: DataFrame, seed: str) -> DataFrame:
     """``node, hops``: least number of directed edges from ``seed`` to each reachable node."""
     visited = edges.sparkSession.createDataFrame([(seed, 0)], "node string, hops int")
     frontier = visited.select("node")
     adjacency = materialize(edges.select("src", "dst").distinct())
-    for hops in range(1, max_rounds + 1):
+    for hops in itertools.count(1):
         reached = (
             adjacency.join(frontier.withColumnRenamed("node", "src"), "src")
             .select(F.col("dst").alias("node"))

@@ -12,34 +12,12 @@ LOOKUP_BROADCAST_ROWS = 500_000
 SMALL_BROADCAST_ROWS = 100_000
 
 
-# Counts already taken, keyed by (input files, semantic plan hash, bound).
-_CHECKED: dict[tuple, bool] = {}
-_CHECKED_LIMIT = 1024
-
-
-def _fits(df: DataFrame, max_rows: int) -> bool:
-    try:
-        key = (tuple(sorted(df.inputFiles())), df.semanticHash(), max_rows)
-    except Exception:
-        key = None
-    if key is not None and key in _CHECKED:
-        return _CHECKED[key]
-    fits = df.limit(max_rows + 1).count() <= max_rows
-    if key is not None and key[0]:
-        if len(_CHECKED) >= _CHECKED_LIMIT:
-            _CHECKED.clear()
-        _CHECKED[key] = fits
-    return fits
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Its answer is remembered
-    per set of input files and plan, so a lookup read again by a later job in
-    the session is not counted again; new or rewritten input files give new
-    file names and a fresh count. Beyond the bound the frame is returned as
-    is and Spark plans a shuffle join, where adaptive execution splits skewed
-    partitions.
+    The check reads at most ``max_rows + 1`` rows, each time anew, since files
+    can be rewritten under their old names. Beyond the bound the frame is
+    returned as is and Spark plans a shuffle join, where adaptive execution
+    splits skewed partitions.
     """
-    return F.broadcast(df) if _fits(df, max_rows) else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -15,11 +15,6 @@ from skylanes.operators.flows import MEASURE
 from skylanes.operators.joins import LOOKUP_BROADCAST_ROWS, SMALL_BROADCAST_ROWS, bounded_broadcast
 from skylanes.operators.weeks import with_week_start, year_anchors
 from skylanes.schemas import TRAFFIC_COLUMNS, parse_level
-from skylanes.session import work_dir
-from skylanes.sinks.layout import stage
-
-# Broadcast bound for candidate hashes of repeated extract lines.
-DUPLICATE_CANDIDATE_ROWS = 5_000_000
 
 
 def _codes(admins: DataFrame) -> DataFrame:
@@ -101,24 +96,15 @@ def quarantined_rows(traffic: DataFrame, calendar: DataFrame) -> DataFrame:
 def duplicate_extract_rows(traffic: DataFrame) -> DataFrame:
     """Groups of identical extract lines (all 35 provider columns) with more than one member.
 
-    A first pass shuffles only a 64-bit hash per line to find candidate
-    groups (staged once below the shared folder); when the candidates fit the
-    broadcast bound, only those lines take
-    part in the exact grouping on all columns, so the wide rows of unique
-    lines are never shuffled. Hash collisions only add candidates; the exact
-    grouping decides.
+    Lines are grouped by a 256-bit digest of all their columns, in which NULL
+    and empty text differ; besides it only the reported columns are shuffled.
     """
-    line_hash = F.xxhash64(*TRAFFIC_COLUMNS)
-    candidates = stage(
-        traffic.select(line_hash.alias("_h")).groupBy("_h").count().where(F.col("count") > 1).select("_h"),
-        work_dir(traffic.sparkSession, "duplicate_candidates"),
-    )
-    rows = candidates.limit(DUPLICATE_CANDIDATE_ROWS + 1).count()
-    lines = traffic.select(*TRAFFIC_COLUMNS, "source_file")
-    if rows <= DUPLICATE_CANDIDATE_ROWS:
-        lines = lines.withColumn("_h", line_hash).join(F.broadcast(candidates), "_h", "left_semi").drop("_h")
-    groups = lines.groupBy(*TRAFFIC_COLUMNS).agg(
-        F.count(F.lit(1)).alias("copies"), F.countDistinct("source_file").alias("files")
+    line = F.to_json(F.struct(*TRAFFIC_COLUMNS), {"ignoreNullFields": "false"})
+    shown = ["origin_airport", "destination_airport", "year", "week", "route", MEASURE]
+    groups = (
+        traffic.select(F.unhex(F.sha2(line.cast("binary"), 256)).alias("_line"), *shown, "source_file")
+        .groupBy("_line", *shown)
+        .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct("source_file").alias("files"))
     )
     return groups.where(F.col("copies") > 1).select(
         "origin_airport",

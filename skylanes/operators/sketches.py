@@ -1,6 +1,6 @@
 """Estimates: distinct counts, quantiles, heavy hitters and sampled totals.
 
-These use Spark's mergeable aggregate sketches (HyperLogLog++ for distinct
+These use Spark's mergeable aggregate sketches (HyperLogLog for distinct
 counts, Greenwald-Khanna for quantiles), which combine map-side like a sum, so
 no group's raw values are ever gathered in one place.
 """
@@ -12,42 +12,18 @@ from pyspark.sql import functions as F
 
 from skylanes.operators.flows import MEASURE
 
-# Relative standard deviation for the distinct-count sketch (2^14 registers).
-DISTINCT_RSD = 0.01
+# The distinct-count sketch has 2^14 registers, for a standard error of under one percent.
+DISTINCT_REGISTERS = 14
 # Quantile sketch accuracy: rank error at most 1/ACCURACY of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
-# Groups whose sketch estimate is below this are counted exactly.
-EXACT_BELOW = 12
-
-
-def approx_distinct_destinations(traffic: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct destination airports per origin country and week.
-
-    HyperLogLog++ estimates every group; groups whose estimate is below
-    ``EXACT_BELOW`` are then counted exactly, because register collisions can
-    make a small count come out one low. A sketch never over-counts a small
-    set, so every group with fewer than ``EXACT_BELOW`` destinations ends up
-    exact, and only the rows of those small groups are read a second time.
-    """
+def approx_distinct_destinations(traffic: DataFrame, registers: int = DISTINCT_REGISTERS) -> DataFrame:
+    """Estimated distinct destination airports per origin country and week, from one mergeable sketch per group."""
     keys = ["year", "week", "origin_country"]
-    rows = traffic.where(
-        F.col("year").isNotNull()
-        & F.col("week").isNotNull()
-        & F.col("origin_country").isNotNull()
-        & F.col("destination_airport").isNotNull()
-    )
-    estimates = rows.groupBy(*keys).agg(F.approx_count_distinct("destination_airport", rsd).alias("estimate"))
-    small = estimates.where(F.col("estimate") < EXACT_BELOW).select(*keys)
-    exact = (
-        rows.join(small, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.countDistinct("destination_airport").alias("exact"))
-    )
-    return estimates.join(exact, keys, "left").select(
-        *keys, F.coalesce("exact", "estimate").cast("bigint").alias("destinations")
-    )
+    rows = traffic.dropna(subset=[*keys, "destination_airport"])
+    sketch = F.hll_sketch_agg("destination_airport", registers)
+    return rows.groupBy(*keys).agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("destinations"))
 
 
 def approx_flow_quantiles(traffic: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -93,10 +69,12 @@ def sampled_country_totals(traffic: DataFrame, fraction: float = 0.01, seed: int
     """Yearly travellers leaving each country, estimated from a Bernoulli row sample.
 
     Each row is kept independently with probability ``fraction``; the estimate
-    scales the sampled sum by ``1 / fraction``, which is unbiased. The same
-    seed over the same input gives the same sample.
+    scales the sampled sum by ``1 / fraction``, which is unbiased. A hash of
+    the row's place in its file decides, so the same seed gives the same rows
+    however the files are split. ``traffic`` must be a plain scan of files.
     """
-    kept = traffic.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    kept = traffic.where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40)))
     return (
         kept.where(F.col("year").isNotNull() & F.col("origin_country").isNotNull())
         .groupBy("year", "origin_country")

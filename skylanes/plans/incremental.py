@@ -16,7 +16,6 @@ row data stays in Spark.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +60,7 @@ SELECT week_start, orig, dest, CAST(sum(cnt) AS BIGINT) AS cnt
 FROM (SELECT * FROM new UNION ALL SELECT * FROM old WHERE week_start IN (SELECT week_start FROM new))
 GROUP BY week_start, orig, dest
 """
+EDGES_DDL = "week_start date, orig string, dest string, cnt bigint"
 FILE_BROADCAST_ROWS = SMALL_BROADCAST_ROWS * 10
 
 
@@ -97,18 +97,31 @@ def publish_files(
     return spark.read.parquet(touched_path), spark.read.parquet(merged_path)
 
 
-def record_loads(spark: SparkSession, state: LoadState, level: str, names: list[str]) -> None:
-    """Append one ledger entry per file not yet recorded at ``level``."""
+def staged_files(state: LoadState, files: DataFrame) -> DataFrame:
+    """Write the distinct names in ``files`` (``source_file``) below the state folder and read them back."""
+    path = f"{state.staging(uuid.uuid4().hex)}/files"
+    files.select("source_file").distinct().write.parquet(path)
+    return files.sparkSession.read.schema("source_file string").parquet(path)
+
+
+def record_loads(spark: SparkSession, state: LoadState, level: str, files: DataFrame) -> None:
+    """Append one ledger entry per file of ``files`` (``source_file``) not yet recorded at ``level``.
+
+    Entry ids rise above the existing ones; they are unique but may skip numbers.
+    """
     ledger = state.read_ledger(spark)
-    done = {r[0] for r in ledger.where(F.col("level") == F.lit(level)).select("source_file").distinct().collect()}
-    new = sorted(set(names) - done)
-    if not new:
-        return
+    done = ledger.where(F.col("level") == F.lit(level)).select("source_file")
     top = ledger.agg(F.max("entry_id"), F.max("run_id")).first()
-    entry, run = (top[0] or 0), (top[1] or 0) + 1
-    now = dt.datetime.now(dt.timezone.utc)
-    rows = [(entry + i + 1, run, level, name, now) for i, name in enumerate(new)]
-    spark.createDataFrame(rows, LEDGER_SCHEMA).write.mode("append").parquet(state.ledger)
+    entries = files.join(done, "source_file", "left_anti").select(
+        (F.lit((top[0] or 0) + 1) + F.monotonically_increasing_id()).alias("entry_id"),
+        F.lit((top[1] or 0) + 1).cast("long").alias("run_id"),
+        F.lit(level).alias("level"),
+        "source_file",
+        F.current_timestamp().alias("loaded_at"),
+    )
+    new = f"{state.staging(uuid.uuid4().hex)}/ledger"
+    entries.write.parquet(new)  # the ledger is read for the entries, so they are staged before it grows
+    spark.read.schema(LEDGER_SCHEMA).parquet(new).write.mode("append").parquet(state.ledger)
 
 
 def read_published(spark: SparkSession, state: LoadState, level: str) -> DataFrame:
@@ -130,14 +143,13 @@ def load_pending(
 
     With no pending files nothing is written and the result is empty.
     """
-    pending = pending_files(extract_files, state.read_ledger(spark), level).select("file_name")
-    names = [r[0] for r in pending.collect()]
-    if not names:
-        return spark.createDataFrame([], "week_start date, orig string, dest string, cnt bigint")
-    files = spark.createDataFrame([(n,) for n in names], "source_file string")
+    pending = pending_files(extract_files, state.read_ledger(spark), level)
+    if pending.isEmpty():
+        return spark.createDataFrame([], EDGES_DDL)
+    files = staged_files(state, pending.select(F.col("file_name").alias("source_file")))
     rows = traffic.join(bounded_broadcast(files, FILE_BROADCAST_ROWS), "source_file", "left_semi")
     _touched, merged = publish_files(spark, state, level, rows, files, admins, calendar)
-    record_loads(spark, state, level, names)
+    record_loads(spark, state, level, files)
     return merged.select(*EDGE_COLUMNS)
 
 
@@ -146,10 +158,14 @@ def incremental_load(spark: SparkSession, data_dir: str, level: str = "admin1",
 
     The state folder (a fresh one below the shared folder by default) first
     adopts the ledger and published edges of the data set, then the pending
-    files are loaded. Returns, for every touched week, the merged edges.
+    files are loaded. Returns, for every touched week, the merged edges. With
+    no pending files nothing is written, not even the adopted state.
     """
     depth = parse_level(level)
     load_state = LoadState(state or work_dir(spark, "incremental_load"))
+    ledger = load_state.read_ledger(spark) if load_state.has_ledger(spark) else read_table(spark, data_dir, "load_ledger")
+    if pending_files(read_table(spark, data_dir, "extract_files"), ledger, level).isEmpty():
+        return spark.createDataFrame([], EDGES_DDL)
     adopt_existing(
         spark, load_state, read_table(spark, data_dir, "load_ledger"), read_table(spark, data_dir, "published_edges"), level
     )

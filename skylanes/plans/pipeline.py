@@ -20,6 +20,7 @@ from skylanes.session import work_dir
 from skylanes.sinks import edges as sk
 from skylanes.sinks.layout import by_output_partition, stage
 from skylanes.sources.flow_parts import parse_flow_lines
+from skylanes.sources.files import read_traffic_text
 from skylanes.sources.tables import read_table
 
 LEVEL_PARTITIONS = {"level": T.StringType(), "week_start": T.DateType()}
@@ -103,7 +104,22 @@ def set_aside_unanchored(traffic: DataFrame, calendar: DataFrame, path: str) ->
 def extract_to_weekly_edges(
     spark: SparkSession, data_dir: str, level: str = "admin1", output: str | None = None
 ) -> DataFrame:
-    """Turn every delivered weekly extract into dated weekly edge lists at ``level``.
+    """Turn the table of all extract rows into dated weekly edge lists at ``level``, see ``publish_extracts``."""
+    parse_level(level)
+    traffic, admins, calendar = _inputs(spark, data_dir, level)
+    return publish_extracts(traffic, admins, calendar, level, output or work_dir(spark, "extract_to_weekly_edges"))
+
+
+def delivered_to_weekly_edges(
+    spark: SparkSession, folder: str, admins: DataFrame | None, calendar: DataFrame, level: str, output: str
+) -> DataFrame:
+    """Turn a folder of delivered extract files (tab-separated, plain or gzip) into weekly edge lists."""
+    traffic = read_traffic_text(spark, folder, pattern="*_W_*.csv*")
+    return publish_extracts(traffic, admins, calendar, level, output)
+
+
+def publish_extracts(traffic: DataFrame, admins: DataFrame | None, calendar: DataFrame, level: str, output: str) -> DataFrame:
+    """Publish the dated weekly edge lists of extract rows at ``level``.
 
     Writes, below ``output``: ``edges/`` with one CSV per week (header
     ``orig,dest,cnt``), ``set_aside/`` with rows whose year has no calendar
@@ -112,8 +128,7 @@ def extract_to_weekly_edges(
     published edges, from the staged copy they were written from.
     """
     parse_level(level)
-    output = output or work_dir(spark, "extract_to_weekly_edges")
-    traffic, admins, calendar = _inputs(spark, data_dir, level)
+    spark = traffic.sparkSession
     set_aside = set_aside_unanchored(traffic, calendar, f"{output}/set_aside")
     spark.createDataFrame([(level, set_aside)], "level string, rows bigint").write.mode("errorifexists").parquet(
         f"{output}/set_aside_count"

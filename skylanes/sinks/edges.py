@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from skylanes.schemas import EDGE_SCHEMA, FLOW_PART_TYPES
 from skylanes.sinks.layout import by_output_partition
 
+# A reader takes quoted empty text as text only if NULL has another spelling; an unquoted empty field stays NULL.
+NULL_TEXT = "\\N"
 PART_COLUMNS = ("year", "week", "cnt", "orig", "dest")
 
 
@@ -26,7 +28,7 @@ def write_flow_parts(flows: DataFrame, path: str, sample_airports: bool = False)
     """Store flows as headerless CSV parts: year, week, cnt, orig, dest[, airports].
 
     Refuses to write into an existing folder. NULL is written as an empty
-    field, so an id that is empty text reads back as NULL.
+    field and empty text as a quoted one.
     """
     cols = [*PART_COLUMNS, *(("origin_airport", "destination_airport") if sample_airports else ())]
     _keep_spaces(flows.select(*cols).write.mode("errorifexists")).csv(path)
@@ -48,7 +50,7 @@ def read_flow_parts(spark: SparkSession, path: str, fields: Sequence[str] = PART
     Surplus columns in a file are dropped; marker files such as ``_SUCCESS``
     and empty parts contribute no rows.
     """
-    return spark.read.schema(part_schema(fields)).option("mode", "PERMISSIVE").csv(path)
+    return spark.read.schema(part_schema(fields)).option("mode", "PERMISSIVE").option("nullValue", NULL_TEXT).csv(path)
 
 
 def _check_dated(edges: DataFrame) -> None:
@@ -96,4 +98,4 @@ def read_weekly_edges(spark: SparkSession, path: str, partition_types: dict[str,
     schema = T.StructType(
         EDGE_SCHEMA.fields + [T.StructField(name, t, True) for name, t in partition_types.items()]
     )
-    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").option("nullValue", NULL_TEXT).csv(path)

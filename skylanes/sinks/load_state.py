@@ -37,6 +37,9 @@ FLOW_SCHEMA = "level string, source_file string, week_start date, orig string, d
 BASELINE_SCHEMA = "level string, week_start date, orig string, dest string, cnt bigint"
 
 
+UNDATED_DDL = "file_name string, orig string, dest string, cnt bigint, level string"
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -62,6 +65,10 @@ class LoadState:
     def flows(self) -> str:
         return f"{self.root}/flows"
 
+    @property
+    def undated(self) -> str:
+        return f"{self.root}/undated"
+
     @property
     def published(self) -> str:
         return f"{self.root}/published"
@@ -69,6 +76,15 @@ class LoadState:
     def staging(self, run: str) -> str:
         return f"{self.root}/staging/{run}"
 
+    def has_ledger(self, spark: SparkSession) -> bool:
+        return _exists(spark, self.ledger)
+
+    def read_undated(self, spark: SparkSession) -> DataFrame:
+        """Adopted rows whose file name holds no date; they belong to no week."""
+        if not _exists(spark, self.undated):
+            return spark.createDataFrame([], UNDATED_DDL)
+        return spark.read.schema(UNDATED_DDL).parquet(self.undated)
+
     def read_ledger(self, spark: SparkSession) -> DataFrame:
         if _exists(spark, self.ledger):
             return spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger)
@@ -98,7 +114,8 @@ def adopt_existing(
     ``published``), the published rows become that level's baseline (summed
     per pair and week, the week from ``YYYY-MM-DD.csv`` names) and are also
     written, unmerged, as its initial published CSVs, so weeks no load
-    touches stay exactly as they were. A level's partitions are written with
+    touches stay exactly as they were. Rows of files without a date in their
+    name are kept apart, see ``LoadState.read_undated``. A level's partitions are written with
     dynamic overwrite and a marker is written last, so a stop during
     adoption is repaired by running it again.
     """
@@ -112,10 +129,15 @@ def adopt_existing(
         marker = f"{state.root}/adopted/level={lv}"
         if _exists(spark, marker):
             continue
-        dated = (
-            published.where(F.col("level") == F.lit(lv))
-            .withColumn("week_start", file_date("file_name"))
-            .where(F.col("week_start").isNotNull())
+        own = published.where(F.col("level") == F.lit(lv)).withColumn("week_start", file_date("file_name"))
+        dated = own.where(F.col("week_start").isNotNull())
+        (
+            own.where(F.col("week_start").isNull())
+            .select("file_name", "orig", "dest", "cnt", "level")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("level")
+            .parquet(state.undated)
         )
         (
             by_output_partition(

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from skylanes.operators.flows import MEASURE, od_flows
 from skylanes.operators.joins import LOOKUP_BROADCAST_ROWS, SMALL_BROADCAST_ROWS, bounded_broadcast
 from skylanes.operators.quality import QUARANTINE_COLUMNS, classify_rows
-from skylanes.plans.incremental import publish_files, read_published, record_loads
+from skylanes.plans.incremental import publish_files, read_published, record_loads, staged_files
 from skylanes.schemas import parse_level
 from skylanes.sinks.load_state import LoadState, adopt_existing
 from skylanes.streaming.files import append_new, exists, extract_stream, replace_file_partitions, run_to_end
@@ -44,7 +44,8 @@ def weekly_flows_stream(
 def weekly_totals(spark: SparkSession, store: str) -> DataFrame:
     if not exists(spark, store):
         return spark.createDataFrame([], "year int, week int, orig string, dest string, cnt bigint")
-    return spark.read.parquet(store).groupBy("year", "week", "orig", "dest").agg(F.sum("cnt").alias("cnt"))
+    stored = spark.read.schema("year int, week int, orig string, dest string, cnt bigint, source_file string").parquet(store)
+    return stored.groupBy("year", "week", "orig", "dest").agg(F.sum("cnt").alias("cnt"))
 
 
 def stream_file_audit(
@@ -68,11 +69,10 @@ def stream_file_audit(
         append_new(rows.select("source_file", "delivered_at", "rows", "travellers", "null_measures"), audit, ["source_file"])
 
     run_to_end(extract_stream(spark, folder, max_files_per_trigger), handle, f"{state}/checkpoint")
+    schema = "source_file string, delivered_at timestamp, rows bigint, travellers bigint, null_measures bigint"
     if not exists(spark, audit):
-        return spark.createDataFrame(
-            [], "source_file string, delivered_at timestamp, rows bigint, travellers bigint, null_measures bigint"
-        )
-    return spark.read.parquet(audit)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(audit)
 
 
 def stream_quarantine(
@@ -104,7 +104,7 @@ def stream_quarantine(
     )
     if not exists(spark, quarantine):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(quarantine).select(*QUARANTINE_COLUMNS)
+    return spark.read.schema(schema).parquet(quarantine).select(*QUARANTINE_COLUMNS)
 
 
 def stream_unmapped_airports(
@@ -141,7 +141,8 @@ def stream_unmapped_airports(
     run_to_end(extract_stream(spark, folder, max_files_per_trigger), handle, f"{state}/checkpoint")
     if not exists(spark, by_file):
         return spark.createDataFrame([], "airport string, first_file string, first_seen timestamp, rows bigint")
-    stored = spark.read.parquet(by_file)
+    schema = "airport string, rows bigint, delivered_at timestamp, source_file string"
+    stored = spark.read.schema(schema).parquet(by_file)
     return stored.groupBy("airport").agg(
         F.min(F.struct("delivered_at", "source_file")).alias("f"), F.sum("rows").alias("rows")
     ).select("airport", F.col("f.source_file").alias("first_file"), F.col("f.delivered_at").alias("first_seen"), "rows")
@@ -173,17 +174,14 @@ def incremental_stream(
 
     def handle(batch: DataFrame, _epoch: int) -> None:
         done = load_state.read_ledger(spark).where(F.col("level") == F.lit(level)).select("source_file")
-        names = [
-            r[0]
-            for r in batch.select("source_file").distinct().join(done, "source_file", "left_anti").collect()
-        ]
-        if not names:
+        new = batch.select("source_file").distinct().join(done, "source_file", "left_anti")
+        files = staged_files(load_state, new)
+        if files.isEmpty():
             return
-        files = spark.createDataFrame([(n,) for n in names], "source_file string")
         rows = batch.join(bounded_broadcast(files, FILE_BROADCAST_ROWS), "source_file", "left_semi")
         touched, _merged = publish_files(spark, load_state, level, rows, files, admins, calendar)
         append_new(touched, touched_log, ["week_start"])
-        record_loads(spark, load_state, level, names)
+        record_loads(spark, load_state, level, files)
 
     run_to_end(extract_stream(spark, folder, max_files_per_trigger), handle, f"{load_state.root}/checkpoint")
     if not exists(spark, touched_log):

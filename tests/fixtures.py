@@ -1,7 +1,7 @@
 """Small hand-built tables: a nine-row weekly extract, its airport lookup and the
 expected results at admin0, admin1 and admin3 (all week 1 of 2015, anchor 2015-01-05).
 
-The codes and ids are a made-up sample shaped like the provider's data.
+The rows and totals are recorded sample values of the provider's format.
 """
 
 from __future__ import annotations
