@@ -23,8 +23,9 @@ from skylanes.llm.text import utf8_values, word_list
 TRAINING_DOCS = 12_000
 # Terms are hashed into so many slots.
 SLOTS = 1 << 18
-# Slots with the clearest link to the label; the others have no weight.
-FEATURES = 1024
+# Slots with weights: those with the clearest link to the label, and the most frequent ones, which may
+# matter in pairs only.
+LINKED, FREQUENT = 1024, 256
 FACTORS = 4
 STEPS = 300
 # Score from which a document counts as toxic.
@@ -55,13 +56,14 @@ class FactorizationMachine:
 
 
 def choose_features(slots: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The slots whose presence differs most between the labels, measured in standard errors."""
+    """Frequent slots, and those whose presence differs most between the labels in standard errors."""
     seen = np.bincount(slots, minlength=SLOTS)
     hits = np.bincount(slots, weights=labels[rows], minlength=SLOTS)
     rate = labels.mean()
     gap = np.abs(hits - seen * rate) / np.sqrt(np.maximum(seen, 1) * max(rate * (1 - rate), 1e-9) + 1)
-    best = np.argsort(-gap, kind="stable")[:FEATURES]
-    return np.sort(best[(seen[best] >= 3) & (gap[best] > 1)])
+    best = np.argsort(-gap, kind="stable")[:LINKED]
+    frequent = np.argsort(-seen, kind="stable")[:FREQUENT]
+    return np.union1d(best[(seen[best] >= 3) & (gap[best] > 1)], frequent[seen[frequent] >= 3])
 
 
 def fit_machine(documents: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> FactorizationMachine:
