@@ -211,24 +211,28 @@ def open_pairs(members: DataFrame, sketches: DataFrame, roots: DataFrame, best_o
 
     Signatures of a band are compared in blocks of about ``BLOCK`` each, every
     block with every other. With ``best_only`` a text gives only its likeliest
-    partner in each other group, which is enough for most groups to meet.
+    partner in each other group, which is enough for most groups to meet. A pair
+    that shares several bands is looked at in the first of them only.
     """
     grouped = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     several = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
     several = several.where("low < high").select("band", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-    spread = grouped.join(several, "band").join(sketches.select("id", "signature"), "id")
+    spread = grouped.join(several, "band").join(sketches.select("id", "signature", "bands"), "id")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     tasks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("x"), F.greatest(own, other).alias("y")))
-    spread = spread.withColumn("own", own).withColumn("task", F.explode(tasks)).select("band", "task.x", "task.y", "own", "id", "root", "signature")
+    spread = spread.withColumn("own", own).withColumn("task", F.explode(tasks)).select("band", "task.x", "task.y", "own", "id", "root", "signature", "bands")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         places = np.frombuffer(b"".join(rows["signature"]), "<u2").reshape(len(rows), SIZE)
+        bands, band = np.stack(rows["bands"]), rows["band"].iloc[0]
         ids, groups, block = rows["id"].to_numpy(), rows["root"].to_numpy(), rows["own"].to_numpy()
         apart = rows["x"].iloc[0] != rows["y"].iloc[0]
         found = []
         for i in range(len(rows)):
             others = (groups != groups[i]) & ((block != block[i]) if apart else (ids > ids[i]))
             others = np.flatnonzero(others)
+            first = (bands[others] == bands[i]).argmax(axis=1)
+            others = others[bands[i][first] == band]
             equal = np.count_nonzero(places[others] == places[i], axis=1)
             others, equal = others[equal >= CLEARLY_LESS * SIZE], equal[equal >= CLEARLY_LESS * SIZE]
             if best_only:
