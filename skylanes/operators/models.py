@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from skylanes.operators.flows import MEASURE
 from skylanes.operators.joins import SMALL_BROADCAST_ROWS, bounded_broadcast
 from skylanes.operators.weeks import dated_flows, year_anchors
+from skylanes.session import work_dir
+from skylanes.sinks.layout import stage
 
 
 def yearly_country_pairs(traffic: DataFrame) -> DataFrame:
@@ -179,32 +181,40 @@ def forecast_next_week(
 
 
 def seasonal_shapes(traffic: DataFrame) -> DataFrame:
-    """``country, w1 ... w53, travellers``: each country's share of outbound travellers per provider week."""
-    rows = traffic.where(
-        F.col("origin_country").isNotNull()
-        & F.col("week").between(1, 53)
-        & F.col(MEASURE).isNotNull()
-    )
-    weekly = rows.groupBy(F.col("origin_country").alias("country")).pivot("week", list(range(1, 54))).agg(F.sum(MEASURE))
-    cols = [F.coalesce(F.col(str(w)), F.lit(0)).alias(f"w{w}") for w in range(1, 54)]
-    weekly = weekly.select("country", *cols)
-    total = sum((F.col(f"w{w}") for w in range(1, 54)), F.lit(0))
-    shaped = weekly.withColumn("travellers", total).where(F.col("travellers") > 0)
-    return shaped.select(
-        "country", *[(F.col(f"w{w}") / F.col("travellers")).alias(f"w{w}") for w in range(1, 54)], "travellers"
-    )
+    """``country, w<week> ..., travellers``: each country's share of outbound travellers per provider week.
+
+    Every week number in the data has a column. A year's shares are taken
+    first and then averaged over the years, so that one huge year does not
+    hide the season.
+    """
+    rows = traffic.dropna(subset=["origin_country", "year", "week", MEASURE])
+    sums = rows.groupBy(F.col("origin_country").alias("country"), "year", "week").agg(F.sum(MEASURE).alias("n"))
+    sums = stage(sums, work_dir(traffic.sparkSession, "seasons"))
+    weeks = sorted(r.week for r in sums.select("week").distinct().collect())
+    years = sums.groupBy("country", "year").agg(F.sum("n").alias("total")).where("total > 0")
+    shares = sums.join(years, ["country", "year"]).withColumn("share", F.col("n") / F.col("total"))
+    totals = years.groupBy("country").agg(F.count("*").alias("years"), F.sum("total").alias("travellers"))
+    table = shares.groupBy("country").pivot("week", weeks).agg(F.sum("share")).join(totals, "country")
+    columns = [(F.coalesce(F.col(f"`{w}`"), F.lit(0.0)) / F.col("years")).alias(f"w{w}") for w in weeks]
+    return table.select("country", *columns, "travellers")
 
 
 def cluster_shapes(shapes: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """KMeans on weekly share vectors: ``country, cluster, peak_week, travellers``."""
+    """KMeans on weekly share vectors: ``country, cluster, peak_week, travellers``.
+
+    Square roots of the shares are compared, so that a single large week does
+    not decide the distance alone.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    cols = [f"w{w}" for w in range(1, 54)]
-    vectors = VectorAssembler(inputCols=cols, outputCol="features").transform(shapes)
+    cols = [c for c in shapes.columns if c not in ("country", "travellers")]
+    roots = shapes.withColumns({f"_{c}": F.sqrt(c) for c in cols})
+    vectors = VectorAssembler(inputCols=[f"_{c}" for c in cols], outputCol="features").transform(roots)
     n = shapes.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
-    peak = F.array_position(F.array(*[F.col(c) for c in cols]), F.array_max(F.array(*[F.col(c) for c in cols])))
+    highest = F.greatest(*[F.col(c) for c in cols], F.lit(0.0))
+    peak = F.coalesce(*[F.when(F.col(c) == highest, int(c[1:])) for c in cols])
     return model.transform(vectors).select(
         "country", F.col("cluster").cast("int").alias("cluster"), peak.cast("int").alias("peak_week"), "travellers"
     )
