@@ -8,13 +8,14 @@ are candidates, and candidates are verified on their whole texts.
 
 Equal texts are merged first. Then each candidate is compared with the smallest
 id of its band, which joins large groups with one comparison per text. Only
-bands that still hold several groups are compared further, by signatures in
-blocks of bounded size.
+bands that still hold several groups are compared further, in blocks of bounded
+size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -34,8 +35,8 @@ SIZE = 256
 # Share of equal signature places below which two texts are taken as clearly under the threshold:
 # for texts at the threshold it lies over three standard deviations lower.
 CLEARLY_LESS = 0.72
-# Signatures compared with each other in one task.
-BLOCK = 1_000
+# Texts compared with each other in one task, and their bytes.
+BLOCK, BLOCK_BYTES = 1_000, 4 << 20
 # Texts whose shingles are signed together.
 TOGETHER = 500
 # Ids or groups of equal texts that are broadcast at most; more are joined by a shuffle.
@@ -129,9 +130,9 @@ def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
 
 
 def sign(texts: DataFrame) -> DataFrame:
-    """``id, signature, bands`` of the texts that have words; ``texts`` has ``id`` and ``text``."""
+    """``id, length, signature, bands`` of the texts that have words; ``texts`` has ``id`` and ``text``."""
 
-    def signed(ids: list, sets: list) -> pa.RecordBatch:
+    def signed(ids: list, lengths: list, sets: list) -> pa.RecordBatch:
         places = signatures(sets)
         bands = np.zeros((len(sets), BANDS), np.uint64)
         for i in range(ROWS):
@@ -139,26 +140,27 @@ def sign(texts: DataFrame) -> DataFrame:
         bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
         short = (places >> np.uint64(48)).astype("<u2")
         return pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array([s.tobytes() for s in short], pa.binary()), pa.array(list(bands.astype(np.int64)), pa.list_(pa.int64()))],
-            ["id", "signature", "bands"],
+            [pa.array(ids, pa.int64()), pa.array(lengths, pa.int64()), pa.array([s.tobytes() for s in short], pa.binary()), pa.array(list(bands.astype(np.int64)), pa.list_(pa.int64()))],
+            ["id", "length", "signature", "bands"],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
-        ids, sets = [], []
+        ids, lengths, sets = [], [], []
         for batch in batches:
             for i, text in zip(batch["id"].to_pylist(), utf8_values(batch["text"])):
                 own = shingler.shingles(text)
                 if len(own[0]):
                     ids.append(i)
+                    lengths.append(len(text))
                     sets.append(own)
                 if len(ids) == TOGETHER:
-                    yield signed(ids, sets)
-                    ids, sets = [], []
+                    yield signed(ids, lengths, sets)
+                    ids, lengths, sets = [], [], []
         if ids:
-            yield signed(ids, sets)
+            yield signed(ids, lengths, sets)
 
-    return texts.select("id", "text").mapInArrow(run, "id bigint, signature binary, bands array<bigint>")
+    return texts.select("id", "text").mapInArrow(run, "id bigint, length bigint, signature binary, bands array<bigint>")
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -206,27 +208,34 @@ def components(links: DataFrame) -> DataFrame:
     return stars
 
 
-def open_pairs(members: DataFrame, sketches: DataFrame, roots: DataFrame, best_only: bool) -> DataFrame:
-    """Likely pairs of texts that share a band but no group yet.
+def open_links(members: DataFrame, sketches: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """Links ``a, b`` between texts that share a band but no group yet.
 
-    Signatures of a band are compared in blocks of about ``BLOCK`` each, every
-    block with every other. With ``best_only`` a text gives only its likeliest
-    partner in each other group, which is enough for most groups to meet. A pair
-    that shares several bands is looked at in the first of them only.
+    The texts of a band are compared in blocks of bounded number and length,
+    every block with every other. Pairs with like signatures are verified on
+    the spot, likeliest first, and only links that join two groups leave the
+    task, so it returns fewer rows than it reads. A pair that shares several
+    bands is looked at in the first of them only.
     """
     grouped = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    several = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
-    several = several.where("low < high").select("band", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-    spread = grouped.join(several, "band").join(sketches.select("id", "signature", "bands"), "id")
+    several = grouped.groupBy("band").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.greatest(F.count("*") / BLOCK, F.sum("length") / BLOCK_BYTES).alias("size")
+    )
+    several = stage(several.where("low < high").select("band", F.ceil("size").cast("int").alias("blocks")), "open")
+    placed = stage(grouped.join(several, "band").select("id", "root", "band", "blocks"), "open")
+    needed = bounded_broadcast(placed.select("id").distinct(), BROADCAST_ROWS)
+    known = sketches.select("id", "signature", "bands").join(texts.join(needed, "id"), "id")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     tasks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("x"), F.greatest(own, other).alias("y")))
-    spread = spread.withColumn("own", own).withColumn("task", F.explode(tasks)).select("band", "task.x", "task.y", "own", "id", "root", "signature", "bands")
+    spread = placed.join(known, "id").withColumn("own", own).withColumn("task", F.explode(tasks))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         places = np.frombuffer(b"".join(rows["signature"]), "<u2").reshape(len(rows), SIZE)
         bands, band = np.stack(rows["bands"]), rows["band"].iloc[0]
-        ids, groups, block = rows["id"].to_numpy(), rows["root"].to_numpy(), rows["own"].to_numpy()
+        ids, groups, block = rows["id"].to_numpy(), rows["root"].to_numpy().copy(), rows["own"].to_numpy()
         apart = rows["x"].iloc[0] != rows["y"].iloc[0]
+        shingler, text = Shingler(), rows["text"].to_numpy()
+        shingles = cache(lambda i: shingler.shingles(text[i].encode()))
         found = []
         for i in range(len(rows)):
             others = (groups != groups[i]) & ((block != block[i]) if apart else (ids > ids[i]))
@@ -235,13 +244,14 @@ def open_pairs(members: DataFrame, sketches: DataFrame, roots: DataFrame, best_o
             others = others[bands[i][first] == band]
             equal = np.count_nonzero(places[others] == places[i], axis=1)
             others, equal = others[equal >= CLEARLY_LESS * SIZE], equal[equal >= CLEARLY_LESS * SIZE]
-            if best_only:
-                others = others[np.argsort(-equal, kind="stable")]
-                others = others[np.unique(groups[others], return_index=True)[1]]
-            found += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in others]
+            for j in others[np.argsort(-equal, kind="stable")]:
+                if groups[i] != groups[j] and likeness(shingles(i), shingles(j)) >= THRESHOLD:
+                    found.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+                    groups[groups == groups[j]] = groups[i]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return spread.groupBy("band", "x", "y").applyInPandas(compare, "a bigint, b bigint").distinct()
+    compared = spread.select("band", "task.x", "task.y", "own", "id", "root", "signature", "bands", "text")
+    return compared.groupBy("band", "x", "y").applyInPandas(compare, "a bigint, b bigint")
 
 
 def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -259,14 +269,12 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     marked = digested.join(bounded_broadcast(equal, BROADCAST_ROWS), "digest", "left").withColumn("stands", F.coalesce("stands", "id"))
     texts = marked.where("id = stands").select("id", "text")
     sketches = stage(sign(texts), "sketches")
-    bands = sketches.select("id", F.explode("bands").alias("band"))
+    bands = sketches.select("id", "length", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     members = stage(bands.join(shared.select("band", "least"), "band"), "members")
     pairs = members.where("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
     links = stage(verified(stage(pairs, "pairs"), texts), "verified")
-    for best_only in (True, False):
-        pairs = stage(open_pairs(members, sketches, components(links), best_only), "pairs")
-        links = stage(links.union(verified(pairs, texts)), "verified")
+    links = links.union(stage(open_links(members, sketches, texts, components(links)), "verified"))
     roots = components(links).select(F.col("id").alias("stands"), "root")
     return marked.select("id", "stands").join(bounded_broadcast(roots, BROADCAST_ROWS), "stands", "left").select(
         F.col("id").alias(key), F.coalesce("root", "stands").alias("group_id")
