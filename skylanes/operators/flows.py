@@ -85,6 +85,16 @@ def sum_measure(measure: str = MEASURE) -> F.Column:
     return F.sum(measure).alias("cnt")
 
 
+def airport_pair_sums(traffic: DataFrame, keys: Sequence[str] = ("year", "week")) -> DataFrame:
+    """Travellers per ``keys``, airport pair and the airports' countries.
+
+    The columns keep their names, so flows at any level come out the same from
+    this much smaller table as from the traffic rows.
+    """
+    ends = ("origin_airport", "destination_airport", "origin_country", "destination_country")
+    return traffic.groupBy(*keys, *ends).agg(F.sum(MEASURE).alias(MEASURE))
+
+
 def od_flows(
     traffic: DataFrame,
     level: str,
@@ -110,10 +120,11 @@ def od_flows_with_sample(
     """Level flows plus one real airport pair per group.
 
     The pair is the smallest (origin_airport, destination_airport) of the
-    group compared as text, origin first, so it is the same on every run.
+    group compared as text, origin first, so it is the same on every run. It is
+    taken from the sums per airport pair, so only those are sorted.
     """
     ends = level_ends(
-        traffic, level, admins, [*keys, MEASURE, "origin_airport", "destination_airport"], max_lookup_rows
+        airport_pair_sums(traffic, keys), level, admins, [*keys, MEASURE, "origin_airport", "destination_airport"], max_lookup_rows
     )
     grouped = ends.groupBy(*keys, "orig", "dest").agg(
         sum_measure(),

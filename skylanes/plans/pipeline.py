@@ -19,6 +19,7 @@ from skylanes.schemas import DEFAULT_PART_FIELDS, LEVELS, parse_level
 from skylanes.session import work_dir
 from skylanes.sinks import edges as sk
 from skylanes.sinks.layout import by_output_partition, stage
+from skylanes.sinks.load_state import read_stored_flows
 from skylanes.sources.flow_parts import parse_flow_lines
 from skylanes.sources.files import read_traffic_text
 from skylanes.sources.tables import read_table
@@ -133,11 +134,12 @@ def publish_extracts(traffic: DataFrame, admins: DataFrame | None, calendar: Dat
     spark.createDataFrame([(level, set_aside)], "level string, rows bigint").write.mode("errorifexists").parquet(
         f"{output}/set_aside_count"
     )
+    pairs = stage(fl.airport_pair_sums(traffic), work_dir(spark, "airport_pairs"))
     if admins is not None:
-        qa.airports_without_admin(traffic, admins, level).write.mode("errorifexists").parquet(
+        qa.airports_without_admin(pairs, admins, level).write.mode("errorifexists").parquet(
             f"{output}/unmapped_airports"
         )
-    edges = stage(dated_flows(traffic, year_anchors(calendar), level, admins), work_dir(spark, "staged_edges"))
+    edges = stage(dated_flows(pairs, year_anchors(calendar), level, admins), work_dir(spark, "staged_edges"))
     sk.write_weekly_edges(edges, f"{output}/edges")
     return edges.select("week_start", "orig", "dest", "cnt")
 
@@ -233,7 +235,7 @@ def publish_flow_parts(
 
 
 def all_level_flows(traffic: DataFrame, admins: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Dated flows of all six levels with a ``level`` column, from two scans.
+    """Dated flows of all six levels with a ``level`` column, from two scans of ``traffic``.
 
     admin0 needs every row (country columns); levels 1-5 share one lookup join
     that is exploded per level. Both feed a single aggregation.
@@ -250,13 +252,16 @@ def all_level_flows(traffic: DataFrame, admins: DataFrame, calendar: DataFrame)
 def backfill_all_levels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the dated weekly edge lists of all six levels in one run.
 
+    The traffic is read once, for its sums per airport pair; all levels come
+    from those.
     The output folder is replaced as a whole (static overwrite), so no week
     of an earlier build survives at any level. Returns the edges, from the
     staged copy they were written from.
     """
     output = output or work_dir(spark, "backfill_all_levels")
     traffic, admins, calendar = _inputs(spark, data_dir, "admin1")
-    edges = stage(all_level_flows(traffic, admins, calendar), work_dir(spark, "staged_edges"))
+    pairs = stage(fl.airport_pair_sums(traffic), work_dir(spark, "airport_pairs"))
+    edges = stage(all_level_flows(pairs, admins, calendar), work_dir(spark, "staged_edges"))
     sk.write_weekly_edges(edges, output, mode="overwrite", partition_by=("level", "week_start"), overwrite="static")
     return edges.select("level", "week_start", "orig", "dest", "cnt")
 
@@ -285,14 +290,18 @@ def flows_by_source_file(
     """Dated level flows kept per extract file, stored partitioned by level and file.
 
     Summing over files gives the weekly edge lists; a re-delivered or late file
-    is merged by rewriting its partition alone.
+    is merged by rewriting its partition alone. Only files that still have
+    datable rows in the extract are returned; the partitions of withdrawn ones
+    stay in the store.
     """
     parse_level(level)
     store = store or work_dir(spark, "flows_by_source_file")
     traffic, admins, calendar = _inputs(spark, data_dir, level)
     flows = dated_flows(traffic, year_anchors(calendar), level, admins, by=("source_file",))
+    flows = stage(flows, work_dir(spark, "file_flows"))
     write_file_flows(flows, store, level)
-    stored = spark.read.parquet(store).where(F.col("level") == F.lit(level))
+    stored = read_stored_flows(spark, store).where(F.col("level") == F.lit(level))
+    stored = stored.join(flows.select("source_file").distinct(), "source_file", "left_semi")
     return stored.select("source_file", "week_start", "orig", "dest", "cnt")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skylanes.functions.columns import file_date
 from skylanes.schemas import EDGE_SCHEMA, FLOW_PART_TYPES
 from skylanes.sinks.layout import by_output_partition
 
@@ -99,3 +100,15 @@ def read_weekly_edges(spark: SparkSession, path: str, partition_types: dict[str,
         EDGE_SCHEMA.fields + [T.StructField(name, t, True) for name, t in partition_types.items()]
     )
     return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").option("nullValue", NULL_TEXT).csv(path)
+
+
+def read_flat_weekly_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder of flat weekly files, ``YYYY-MM-DD.csv`` with the header ``orig, dest, cnt``.
+
+    Batches may be separated by blank lines. Returns ``file_name, week_start,
+    orig, dest, cnt``, a row per line, so repeated pairs stay apart.
+    """
+    lines = spark.read.schema(EDGE_SCHEMA).option("header", True).option("nullValue", NULL_TEXT)
+    found = lines.option("pathGlobFilter", "????-??-??.csv").csv(folder)
+    named = found.select(F.col("_metadata.file_name").alias("file_name"), "orig", "dest", "cnt")
+    return named.select("file_name", file_date("file_name").alias("week_start"), "orig", "dest", "cnt")

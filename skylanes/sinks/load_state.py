@@ -47,6 +47,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def read_stored_flows(spark: SparkSession, path: str) -> DataFrame:
+    """Flows stored per level and source file; the schema is declared, so an empty store reads as no rows."""
+    stored = spark.read.schema("week_start date, orig string, dest string, cnt bigint, level string, source_file string")
+    return stored.parquet(path).select("level", "source_file", "week_start", "orig", "dest", "cnt")
+
+
 @dataclass(frozen=True)
 class LoadState:
     """Paths of one incremental-load state folder."""
@@ -98,10 +104,7 @@ class LoadState:
 
     def read_flows(self, spark: SparkSession) -> DataFrame:
         if _exists(spark, self.flows):
-            stored = spark.read.schema(
-                "week_start date, orig string, dest string, cnt bigint, level string, source_file string"
-            )
-            return stored.parquet(self.flows).select("level", "source_file", "week_start", "orig", "dest", "cnt")
+            return read_stored_flows(spark, self.flows)
         return spark.createDataFrame([], FLOW_SCHEMA)
 
 
