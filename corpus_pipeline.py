@@ -16,11 +16,14 @@ from skylanes.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a single letter; give the others without a language the predicted one."""
+    """Drop documents without a single letter; give the others without a language the predicted one.
+
+    Where no document has a language to learn from, theirs stays null.
+    """
     model = languages.learn_languages(docs)
-    found = docs.withColumn("_found", languages.language_column(docs, model))
-    kept = found.where(F.col("_found.lang_pred") != languages.UNKNOWN)
-    return kept.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).drop("_found")
+    kept = docs.where(F.col("text").rlike(r"\p{L}"))
+    predicted = F.nullif(languages.language_column(kept, model)["lang_pred"], F.lit(languages.UNKNOWN))
+    return kept.withColumn("_found", predicted).withColumn("lang", F.coalesce("lang", "_found")).drop("_found")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
