@@ -44,23 +44,38 @@ AROUND_WORDS = {
     "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promotion", "recommended", "related",
     "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+# Words that only say what kind of box an element is, or where it stands.
+BOX_WORDS = {
+    "area", "bar", "block", "bottom", "box", "btn", "button", "buttons", "column", "container", "content", "form", "global",
+    "inner", "item", "items", "left", "links", "list", "main", "outer", "page", "panel", "posts", "primary", "right",
+    "secondary", "section", "site", "slot", "top", "unit", "wrap", "wrapper",
+}
+# Readers' texts, which are no part of the article however long they are.
+COMMENT_WORDS = {"comment", "comments", "disqus"}
+# Elements that no class or id marks as surroundings.
+NEVER_AROUND = {"html", "body", "main", "article"}
 # Parts that may open an article itself.
 TOP_PARTS = {"header", "banner"}
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
 _ATTRIBUTE = re.compile(r"""(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)""", re.I)
 _WORD = re.compile(r"[a-z]+")
+_CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _NUMBER = re.compile(r"\d+")
 
 
 @dataclass
 class Element:
-    """An open element: its path, whether it stands around the article, and the containers it is in."""
+    """An open element: its path, whether it stands around the article, and the containers it is in.
+
+    ``marked`` numbers the elements from here upwards that a class or id marks as surroundings.
+    """
 
     tag: str
     path: str
     around: bool
     inside: tuple[str, ...]
+    marked: tuple[int, ...] = ()
 
 
 @dataclass
@@ -68,26 +83,65 @@ class Block:
     text: str
     heading: bool
     inside: tuple[str, ...]
+    marked: tuple[int, ...] = ()
+
 
+def around_words(names: str) -> set[str]:
+    """Words for surroundings in class names and ids; a name counts if it says nothing but such words and kinds of boxes."""
+    found: set[str] = set()
+    for name in names.split():
+        words = set(_WORD.findall(_CAMEL.sub("-", name).lower()))
+        if words <= AROUND_WORDS | BOX_WORDS:
+            found |= words & AROUND_WORDS
+    return found
 
-def open_element(tag: str, attributes: str, parent: Element) -> Element:
-    """The element that a start tag opens below ``parent``."""
+
+def open_element(tag: str, attributes: str, parent: Element, number: int) -> Element:
+    """The element that a start tag opens below ``parent``; ``number`` tells it from the page's others."""
     found = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)} if attributes else {}
-    words = set(_WORD.findall(f"{found.get('class', '')} {found.get('id', '')}".lower())) & AROUND_WORDS
-    in_article = any(part.startswith(("article", "main")) for part in parent.path.split("/"))
-    if in_article:
+    words = around_words(f"{found.get('class', '')} {found.get('id', '')}") if found and tag not in NEVER_AROUND else set()
+    within = in_article(parent.inside)
+    if within:
         words -= TOP_PARTS
+    marked = parent.marked
+    if words and tag not in INLINE and not words & COMMENT_WORDS:
+        marked, words = (*marked, number), set()  # decided when the whole page is read
     around = parent.around or bool(words) or found.get("role", "").lower() in AROUND_ROLES
-    around = around or (tag in AROUND_TAGS and not (in_article and tag in TOP_PARTS))
+    around = around or (tag in AROUND_TAGS and not (within and tag in TOP_PARTS))
     if tag not in CONTAINERS:
-        return Element(tag, parent.path, around, parent.inside)
+        return Element(tag, parent.path, around, parent.inside, marked)
     classes = _NUMBER.sub("#", ".".join(sorted(found.get("class", "").split())))
     path = f"{parent.path}/{tag}.{classes}" if classes else f"{parent.path}/{tag}"
-    return Element(tag, path, around, (*parent.inside, path))
+    return Element(tag, path, around, (*parent.inside, path), marked)
+
+
+def page_blocks(html: str) -> list[Block]:
+    """The page's blocks of text that do not belong to menus, adverts and the like, in page order.
+
+    An element that a class or id marks as surroundings is kept if it holds
+    most of the text and no article or main element stands outside of it.
+    """
+    blocks = list(running_blocks(html))
+    sizes: Counter = Counter()
+    for b in blocks:
+        for number in b.marked:
+            sizes[number] += len(b.text)
+    if not sizes:
+        return blocks
+    total = sum(len(b.text) for b in blocks)
+    most = {number for number, size in sizes.items() if 2 * size > total}
+    if any(in_article(b.inside) and not most & set(b.marked) for b in blocks):
+        most = set()
+    return [b for b in blocks if most.issuperset(b.marked)]
+
+
+def in_article(inside: tuple[str, ...]) -> bool:
+    """Whether one of these containers is an article or main element."""
+    return any(path.rpartition("/")[2].startswith(("article", "main")) for path in inside)
 
 
-def page_blocks(html: str) -> Iterator[Block]:
-    """The page's blocks of text that do not belong to menus, adverts and the like, in page order."""
+def running_blocks(html: str) -> Iterator[Block]:
+    """The page's blocks of text outside of elements whose tag or role makes them surroundings."""
     stack = [Element("", "", False, ())]
     parts: list[str] = []
     at, heading = 0, False
@@ -96,7 +150,7 @@ def page_blocks(html: str) -> Iterator[Block]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield Block(text, heading, stack[-1].inside)
+            yield Block(text, heading, stack[-1].inside, stack[-1].marked)
 
     while True:
         token = _TOKEN.search(html, at)
@@ -136,7 +190,7 @@ def page_blocks(html: str) -> Iterator[Block]:
                     break
                 if stack[i].tag in CONTAINERS or stack[i].tag in {"ul", "ol", "dl", "table"}:
                     break
-        stack.append(open_element(tag, token[3], stack[-1]))
+        stack.append(open_element(tag, token[3], stack[-1], at))
 
 
 def main_path(blocks: list[Block]) -> str | None:
@@ -153,7 +207,7 @@ def main_path(blocks: list[Block]) -> str | None:
 
 def extract(html: str, path: str | None) -> str:
     """Text of the blocks below ``path``, or below the page's own main container if it has none there."""
-    blocks = list(page_blocks(html))
+    blocks = page_blocks(html)
     chosen = [b.text for b in blocks if path in b.inside]
     if not chosen:
         own = main_path(blocks)
@@ -171,7 +225,7 @@ def host_paths(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
 
     @F.arrow_udf("string")
     def vote(column: pa.Array) -> pa.Array:
-        return pa.array([main_path(list(page_blocks(t.decode("utf-8", "replace")))) for t in utf8_values(column)], pa.string())
+        return pa.array([main_path(page_blocks(t.decode("utf-8", "replace"))) for t in utf8_values(column)], pa.string())
 
     votes = pages.select(host_of(F.col(url)).alias("host"), vote(F.col(html)).alias("path")).where("path IS NOT NULL")
     counted = votes.groupBy("host", "path").agg(F.count("*").alias("votes"))

@@ -51,3 +51,16 @@ def test_main_text_by_consensus(spark):
     )
     texts = {r.page_id: r.text for r in main_text.with_main_text(pages).collect()}
     assert texts == {1: "T & t\n\nOne two three\n\nFour", 2: "T & t\n\nOne two three\n\nFour", 3: "Text", 4: "", 5: "plain text here", 6: ""}
+
+
+def test_class_names_do_not_hide_the_article():
+    text = "<p>Text of the page</p>"
+    for page in (
+        f'<body class="has-sidebar">{text}</body>',
+        f'<body class="sidebar"><nav>menu</nav>{text}</body>',
+        f'<div class="content no-sidebar">{text}</div>',
+        f'<article class="post comments-open">{text}</article>',
+        f'<div class="widget">{text}</div><div class="ad-box">buy</div>',
+        f'<article>{text}</article><div class="ad">an advert longer than the article</div>',
+    ):
+        assert [b.text for b in main_text.page_blocks(page)] == ["Text of the page"], page
