@@ -1,7 +1,8 @@
 """Main text of web pages by consensus of each host's pages.
 
-Every page names the container that holds nearly all of its running text, as a
-path of tags and classes with numbers generalised. Spark counts these votes per
+Every page names the container that holds nearly all of its running text and the
+headings and paragraphs beside it, as a path of tags and classes with numbers
+generalised. Spark counts these votes per
 host, and each page's text is then taken from its host's winning path. So a
 page with a short article and much around it is read like its neighbours.
 """
@@ -54,6 +55,9 @@ BOX_WORDS = {
 COMMENT_WORDS = {"comment", "comments", "disqus"}
 # Elements that no class or id marks as surroundings.
 NEVER_AROUND = {"html", "body", "main", "article"}
+# Elements whose text reads like a part of an article.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+PROSE = HEADINGS | {"p", "blockquote", "pre", "figcaption"}
 # Parts that may open an article itself.
 TOP_PARTS = {"header", "banner"}
 
@@ -80,8 +84,10 @@ class Element:
 
 @dataclass
 class Block:
+    """A text with the innermost block element around it and the containers it is in."""
+
     text: str
-    heading: bool
+    tag: str
     inside: tuple[str, ...]
     marked: tuple[int, ...] = ()
 
@@ -110,7 +116,7 @@ def open_element(tag: str, attributes: str, parent: Element, number: int) -> Ele
     around = around or (tag in AROUND_TAGS and not (within and tag in TOP_PARTS))
     if tag not in CONTAINERS:
         return Element(tag, parent.path, around, parent.inside, marked)
-    classes = _NUMBER.sub("#", ".".join(sorted(found.get("class", "").split())))
+    classes = _NUMBER.sub("#", ".".join(sorted(found.get("class", "").replace("/", "|").split())))
     path = f"{parent.path}/{tag}.{classes}" if classes else f"{parent.path}/{tag}"
     return Element(tag, path, around, (*parent.inside, path), marked)
 
@@ -144,13 +150,14 @@ def running_blocks(html: str) -> Iterator[Block]:
     """The page's blocks of text outside of elements whose tag or role makes them surroundings."""
     stack = [Element("", "", False, ())]
     parts: list[str] = []
-    at, heading = 0, False
+    at = 0
 
     def block() -> Iterator[Block]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield Block(text, heading, stack[-1].inside, stack[-1].marked)
+            tag = next((e.tag for e in reversed(stack) if e.tag not in INLINE), "")
+            yield Block(text, tag, stack[-1].inside, stack[-1].marked)
 
     while True:
         token = _TOKEN.search(html, at)
@@ -172,7 +179,6 @@ def running_blocks(html: str) -> Iterator[Block]:
             continue
         if tag not in INLINE:
             yield from block()
-            heading = tag == "h1" and not token[1]
         if token[1]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             if depth:
@@ -194,15 +200,26 @@ def running_blocks(html: str) -> Iterator[Block]:
 
 
 def main_path(blocks: list[Block]) -> str | None:
-    """Path of the innermost container with nearly all text and the first heading."""
+    """Path of the innermost container with nearly all text, the first heading, and all prose beside them.
+
+    From the container with nearly all text the way leads outwards for as long
+    as the next one adds nothing but headings and paragraphs.
+    """
     sizes: Counter = Counter()
+    other: Counter = Counter()
     for b in blocks:
         for path in set(b.inside):
             sizes[path] += len(b.text)
+            other[path] += b.tag not in PROSE
     total = sum(len(b.text) for b in blocks)
-    heading = next((set(b.inside) for b in blocks if b.heading), None)
+    heading = next((set(b.inside) for b in blocks if b.tag == "h1"), None)
     fit = [p for p, n in sizes.items() if n >= LEAST_SHARE * total and (heading is None or p in heading)]
-    return max(fit, key=lambda p: (p.count("/"), p), default=None)
+    best = inner = max(fit, key=lambda p: (p.count("/"), p), default=None)
+    while inner and (outer := inner.rpartition("/")[0]) in sizes and other[outer] == other[inner]:
+        if sizes[outer] > sizes[inner]:
+            best = outer
+        inner = outer
+    return best
 
 
 def extract(html: str, path: str | None) -> str:

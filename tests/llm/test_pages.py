@@ -64,3 +64,12 @@ def test_class_names_do_not_hide_the_article():
         f'<article>{text}</article><div class="ad">an advert longer than the article</div>',
     ):
         assert [b.text for b in main_text.page_blocks(page)] == ["Text of the page"], page
+
+
+def test_headings_and_paragraphs_beside_the_body_stay():
+    body = f"<div class='body'><p>{'long text ' * 40}</p></div>"
+    article = f"<article><h2>Title</h2><div>{body}</div><p>The end</p></article>"
+    for page in (f"<body><div>Tags: one</div>{article}</body>", f"<body>{article}</body>"):
+        path = main_text.main_path(main_text.page_blocks(page))
+        assert path == "/body/article"
+        assert main_text.extract(page, path) == "\n\n".join(["Title", ("long text " * 40).strip(), "The end"])
