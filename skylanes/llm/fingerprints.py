@@ -2,13 +2,16 @@
 
 A syncmer is a run of ``K`` words whose smallest word hash stands at its first
 or last place. Whether a run is chosen depends on its own words alone, so two
-texts choose the same anchors wherever they agree, whatever stands around. The
-smallest anchor hashes make up the fingerprint, and two fingerprints tell which
-share of all anchors both texts have. Everything runs as Spark expressions.
+texts choose the same anchors wherever they agree, whatever stands around. All
+anchors with their places make up the fingerprint, and two fingerprints tell
+where both texts agree and which share of all anchors they have in common.
+Everything runs as Spark expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +19,8 @@ from skylanes.llm.text import words_column
 
 # Words of a syncmer.
 K = 4
-# Anchor hashes in a fingerprint.
-SIZE = 64
+# Low bits of an anchor that hold its place; the hash stands above them.
+PLACE_BITS = 31
 
 
 def _is_closed(hashes: Column, first: Column, i: Column) -> Column:
@@ -51,36 +54,89 @@ def anchors(docs: DataFrame, text: str = "text", out: str = "anchors") -> DataFr
     )
 
 
-def _chosen_runs(hashes: Column) -> Column:
-    """Distinct hashes of the closed syncmers in an array of word hashes."""
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _packed_runs(hashes: Column) -> Column:
+    """Hash and place of each closed syncmer in an array of word hashes, as one number."""
 
     def chosen(x: Column, i: Column) -> Column:
-        return F.when(F.get(hashes, i + K - 1).isNotNull() & _is_closed(hashes, x, i), _run_hash(hashes, x, i))
+        packed = F.shiftleft(_run_hash(hashes, x, i), PLACE_BITS) + i
+        return F.when(F.get(hashes, i + K - 1).isNotNull() & _is_closed(hashes, x, i), packed)
 
-    return F.array_distinct(F.array_compact(F.transform(hashes, chosen)))
+    return F.array_compact(F.transform(hashes, chosen))
 
 
 def with_fingerprint(docs: DataFrame, text: str = "text", out: str = "fingerprint") -> DataFrame:
-    """Add column ``out``: the smallest anchor hashes of the text, ascending.
+    """Add column ``out``: all anchors of the text, by hash and then by place.
 
-    A text without an anchor gets one hash of its whole text; null counts as
-    empty. A column already named ``out`` is replaced.
+    Each is one number, the hash times 2^31 plus the place in words. A text
+    without an anchor gets one hash of its whole text; null counts as empty. A
+    column already named ``out`` is replaced.
     """
-    whole = F.array(F.shiftrightunsigned(F.xxhash64(F.coalesce(text, F.lit(""))), 32))
+    whole = F.array(F.shiftleft(F.shiftrightunsigned(F.xxhash64(F.coalesce(text, F.lit(""))), 32), PLACE_BITS))
     return (
         docs.withColumn("_hashes", F.transform(words_column(F.col(text)), lambda w: F.xxhash64(w)))
-        .withColumn("_runs", _chosen_runs(F.col("_hashes")))
-        .withColumn(out, F.slice(F.sort_array(F.when(F.size("_runs") > 0, F.col("_runs")).otherwise(whole)), 1, SIZE))
+        .withColumn("_runs", _packed_runs(F.col("_hashes")))
+        .withColumn(out, F.sort_array(F.when(F.size("_runs") > 0, F.col("_runs")).otherwise(whole)))
         .drop("_hashes", "_runs")
     )
 
 
-def as_text(fingerprint: Column) -> Column:
-    """A fingerprint as a string of eight hexadecimal digits per hash."""
-    return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.lower(F.hex(x)), 8, "0")), "")
+def digest(fingerprint: Column) -> Column:
+    """A short string, 32 hexadecimal digits, that is equal for equal fingerprints."""
+    halves = [F.lpad(F.lower(F.hex(F.xxhash64(F.lit(i), fingerprint))), 16, "0") for i in range(2)]
+    return F.concat(*halves)
+
+
+def _numbered(fingerprint: Column, side: int) -> Column:
+    """Each anchor's hash, its number among those of equal hash, the side, and the place."""
+
+    def number(starts: Column) -> Column:
+        runs = F.arrays_zip(starts.alias("start"), F.slice(starts, F.lit(2), F.size(starts)).alias("end"))
+        runs = F.filter(runs, lambda r: r["end"].isNotNull())
+        return F.flatten(F.transform(runs, lambda r: F.sequence(F.lit(0), r["end"] - r["start"] - 1)))
+
+    before = F.concat(F.array(F.lit(-1).cast("long")), fingerprint)
+    both = F.arrays_zip(fingerprint.alias("x"), before.alias("before"))  # one longer: its end closes the last run
+    new = lambda p: p["x"].isNull() | (F.shiftright(p["x"], PLACE_BITS) != F.shiftright(p["before"], PLACE_BITS))
+    starts = F.array_compact(F.transform(both, lambda p, i: F.when(new(p), i)))
+    return F.transform(
+        F.arrays_zip(fingerprint.alias("x"), _let(starts, number).alias("nth")),
+        lambda p: F.struct(
+            F.shiftright(p["x"], PLACE_BITS).alias("hash"),
+            p["nth"].alias("nth"),
+            F.lit(side).alias("side"),
+            p["x"].bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).alias("place"),
+        ),
+    )
+
+
+def common_places(a: Column, b: Column) -> Column:
+    """Places ``a`` and ``b`` of the anchors that two fingerprints share, in order of place.
+
+    Equal hashes are matched in order of place, the first with the first. A
+    match that steps back behind the one before it in ``b`` is left out.
+    """
+
+    def matches(merged: Column) -> Column:
+        following = F.slice(merged, F.lit(2), F.size(merged))
+        pairs = F.arrays_zip(merged.alias("x"), following.alias("y"))
+        same = F.filter(pairs, lambda p: (p["x"]["hash"] == p["y"]["hash"]) & (p["x"]["nth"] == p["y"]["nth"]))
+        return F.sort_array(F.transform(same, lambda p: F.struct(p["x"]["place"].alias("a"), p["y"]["place"].alias("b"))))
+
+    def in_order(found: Column) -> Column:
+        before = F.concat(F.array(F.lit(-1).cast("long")), F.transform(found, lambda m: m["b"]))
+        steps = F.arrays_zip(found.alias("match"), before.alias("before"))
+        kept = F.filter(steps, lambda s: s["match"].isNotNull() & (s["match"]["b"] > s["before"]))
+        return F.transform(kept, lambda s: s["match"])
+
+    merged = F.sort_array(F.concat(_numbered(a, 0), _numbered(b, 1)))
+    return _let(_let(merged, matches), in_order)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common anchors among all anchors of two texts."""
-    both = F.slice(F.sort_array(F.array_union(a, b)), 1, SIZE)
-    return F.size(F.array_intersect(F.array_intersect(both, a), b)) / F.size(both)
+    """Share of common anchors, matched in order of place, among all anchors of two texts."""
+    return _let(F.size(common_places(a, b)), lambda n: n / (F.size(a) + F.size(b) - n))

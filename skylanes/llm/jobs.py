@@ -108,8 +108,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         F.char_length("text").cast("long").alias("n_chars"),
         F.sha2(F.col("_edited").cast("binary"), 256).alias("edited_sha256"),
-        fingerprints.as_text(F.col("_print")).alias("fingerprint"),
-        fingerprints.as_text(F.col("_edited_print")).alias("edited_fingerprint"),
+        fingerprints.digest(F.col("_print")).alias("fingerprint"),
+        fingerprints.digest(F.col("_edited_print")).alias("edited_fingerprint"),
         fingerprints.likeness(F.col("_print"), F.col("_edited_print")).alias("near_edited"),
         fingerprints.likeness(F.col("_print"), F.col("_next_print")).alias("near_next"),
     )

@@ -95,6 +95,25 @@ def test_fingerprints_follow_common_text(spark):
     assert near > 0.5 and far == 0
 
 
+def test_long_texts_keep_every_anchor(spark):
+    base = [f"w{i}" for i in range(6000)]
+    edited = [*base[:3000], "new", *base[3001:]]
+    other = [*(f"v{i}" for i in range(3000)), *base[100:160], *(f"u{i}" for i in range(3000))]
+    swapped = [*base[3000:], *base[:3000]]
+    texts = [" ".join(x) for x in (base, base, edited, other, swapped, ["same"] * 50, ["same"] * 100)]
+    prints = fingerprints.with_fingerprint(documents(spark, texts))
+    pairs = prints.alias("x").join(prints.alias("y"), F.expr("x.doc_id <= y.doc_id"))
+    x, y = F.col("x.fingerprint"), F.col("y.fingerprint")
+    rows = pairs.select(F.col("x.doc_id").alias("i"), F.col("y.doc_id").alias("j"), fingerprints.likeness(x, y).alias("like"), fingerprints.common_places(x, y).alias("at"))
+    found = {(r.i, r.j): r for r in rows.collect()}
+    assert found[0, 1].like == 1
+    assert 0.99 < found[0, 2].like < 1
+    assert 0 < found[0, 3].like < 0.02
+    assert all(100 <= m.a < 160 and m.b - m.a == 2900 for m in found[0, 3]["at"])
+    assert 0.99 < found[0, 4].like < 1
+    assert found[5, 6].like == 47 / 97
+
+
 def test_anchors_keep_their_hash_when_text_moves(spark):
     text = " ".join(f"w{i * i % 97}" for i in range(80))
     rows = fingerprints.anchors(documents(spark, [text, "some words before " + text])).orderBy("doc_id").collect()
