@@ -33,8 +33,8 @@ BANDS, ROWS = 25, 5
 # Places of a signature; those beyond the bands only sharpen the estimate.
 SIZE = 256
 # Share of equal signature places below which two texts are taken as clearly under the threshold:
-# for texts at the threshold it lies over three standard deviations lower.
-CLEARLY_LESS = 0.72
+# for texts at the threshold it lies over four standard deviations lower, so that fewer are lost than by the bands.
+CLEARLY_LESS = 0.68
 # Texts compared with each other in one task, and their bytes.
 BLOCK, BLOCK_BYTES = 1_000, 4 << 20
 # Texts whose shingles are signed together.

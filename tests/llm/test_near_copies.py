@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from itertools import combinations
+from math import ceil, comb
 
 import numpy as np
 
@@ -31,6 +32,13 @@ def test_signatures_estimate_the_likeness():
     assert abs((one == other).mean() - near_copies.likeness(first, second)) < 0.12
 
 
+def test_signatures_lose_no_more_pairs_than_bands_do():
+    like, size = near_copies.THRESHOLD, near_copies.SIZE
+    by_bands = (1 - like**near_copies.ROWS) ** near_copies.BANDS
+    under = range(ceil(near_copies.CLEARLY_LESS * size))
+    assert sum(comb(size, k) * like**k * (1 - like) ** (size - k) for k in under) <= by_bands
+
+
 def test_groups_against_all_pairs(spark):
     draw = random.Random(3)
     texts = [*ODD_TEXTS]
