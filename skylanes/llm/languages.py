@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylanes.llm.text import ascii_lower, utf8_values, word_list, words_column
+from skylanes.llm.text import ascii_lower, stage, utf8_values, word_list, words_column
 
 UNKNOWN = "und"
 # Expected number of labelled documents that a model is learned from, at most.
 TRAINING_DOCS = 20_000
-# Most frequent pairs of language and word that a model keeps.
+# Most frequent words that a model keeps of each language.
 MODEL_WORDS = 60_000
 # Longest character n-gram, with a space before and after the word.
 LONGEST_GRAM = 5
@@ -113,10 +113,30 @@ def learn_languages(docs: DataFrame, key: str = "doc_id", lang: str = "lang", te
         rows.select(F.col(lang).alias("lang"), F.explode(words_column(F.col(text))).alias("word"))
         .groupBy("lang", ascii_lower(F.col("word")).alias("word"))
         .count()
-        .orderBy(F.desc("count"), "word", "lang")
-        .limit(MODEL_WORDS)
     )
-    return WordFirstModel([tuple(r) for r in counts.collect()])
+    return WordFirstModel([tuple(r) for r in most_frequent(stage(counts, "language-words"), MODEL_WORDS).collect()])
+
+
+def most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """About ``size`` most frequent words of each language, or all if there are fewer; a hash chooses among equals."""
+    words: dict[str, list[tuple[int, int]]] = defaultdict(list)
+    for row in counts.groupBy("lang", F.col("count").alias("uses")).agg(F.count("*").alias("words")).collect():
+        words[row.lang].append((row.uses, row.words))
+    limits = []
+    for lang, sizes in words.items():
+        least, share, room = 0, 1.0, size
+        for uses, n in sorted(sizes, reverse=True):
+            if n > room:
+                least, share = uses, room / n
+                break
+            room -= n
+        limits.append((lang, least, int(share * 1_000_000)))
+    if not limits:
+        return counts
+    least = counts.sparkSession.createDataFrame(limits, "lang string, _least bigint, _share bigint")
+    chosen = F.pmod(F.xxhash64("word"), F.lit(1_000_000)) < F.col("_share")
+    kept = (F.col("count") > F.col("_least")) | ((F.col("count") == F.col("_least")) & chosen)
+    return counts.join(F.broadcast(least), "lang").where(kept).select("lang", "word", "count")
 
 
 def language_column(df: DataFrame, model: WordFirstModel, text: str = "text") -> Column:

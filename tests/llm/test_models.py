@@ -28,6 +28,15 @@ def test_languages_by_words_then_by_grams(spark):
     assert languages.learn_languages(docs.limit(0)).languages == []
 
 
+def test_a_rare_language_keeps_its_words(spark, monkeypatch):
+    monkeypatch.setattr(languages, "MODEL_WORDS", 100)
+    # Made-up words: many frequent ones of one language, few of another.
+    rows = [(i, " ".join(f"often{k}" for k in range(300)), "aa") for i in range(5)] + [(9, " ".join(f"rare{k}" for k in range(80)), "bb")]
+    model = languages.learn_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert {f"rare{k}".encode() for k in range(80)} <= model.words.keys()
+    assert 50 < len(model.words) - 80 < 150
+
+
 def test_machine_learns_a_pair_that_no_term_shows_alone():
     draw = random.Random(2)
     texts, labels = [], []
