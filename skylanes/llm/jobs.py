@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylanes.llm import bpe, class_lm, contamination, fingerprints, languages, licenses, main_text, near_copies as near_copies_of, neighbours, toxicity, warc
+from skylanes.llm import bpe, class_lm, contamination, fingerprints, languages, licenses, main_text, near_copies as near_copies_of, neighbours, rank_bpe, toxicity, warc
 from skylanes.llm.text import in_fold, tokenizer_file
 from skylanes.session import work_dir
 from skylanes.sources.tables import read_table
@@ -41,6 +41,18 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rank_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document by token ranks; return the number of tokens and digests of ids and bytes."""
+    ranks = rank_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    ids = rank_bpe.encode_by_rank(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks).drop("text")
+    return rank_bpe.decode_by_rank(ids, ranks).select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find license notices in every document, exact and misspelt ones."""
     found = licenses.license_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
