@@ -3,31 +3,34 @@
 A known word adds its log frequency in each language. An unknown word is looked
 up by its longest character n-grams, then by shorter and shorter ones, until
 some are known. The language with the largest mean wins.
+
+A model holds sorted hashes and one table of numbers, so that every task can
+have its own without much memory.
 """
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylanes.llm.text import ascii_lower, stage, utf8_values, word_list, words_column
+from skylanes.llm.text import ascii_lower, utf8_values, word_list, words_column
 
 UNKNOWN = "und"
 # Expected number of labelled documents that a model is learned from, at most.
 TRAINING_DOCS = 20_000
-# Most frequent words that a model keeps of each language.
-MODEL_WORDS = 60_000
 # Longest character n-gram, with a space before and after the word.
 LONGEST_GRAM = 5
-# Words whose scores a Python worker remembers.
-CACHED_WORDS = 300_000
-_LETTER = re.compile(r"[^\W\d_]")
+# Words whose scores a Python worker remembers, and bytes of text whose new words are looked up together.
+CACHED_WORDS = 200_000
+TEXT_BYTES = 500_000
+_LETTER = regex.compile(r"\p{L}")
+_SPACE = 0x20
+_FACTOR = 0x9E3779B97F4A7C15
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
@@ -38,39 +41,89 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) < int(1_000_000 * size / total))
 
 
+class SpacedWords:
+    """Words in one row of characters with a space around each, and hashes of their parts."""
+
+    def __init__(self, words: list[bytes]) -> None:
+        row = b" ".join([b"", *words, b""]).decode("utf-8", "replace") if words else ""
+        codes = np.frombuffer(row.encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
+        self.spaces = np.flatnonzero(codes == _SPACE)
+        self.owner = np.repeat(np.arange(len(words)), np.diff(self.spaces))  # of each place but the last
+        mixed = (codes + np.uint64(1)) * np.uint64(_FACTOR)
+        self.mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(_FACTOR)
+
+    def word_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        if not len(self.owner):
+            return np.zeros(0, np.uint64)
+        place = np.arange(len(self.owner)) - self.spaces[self.owner]
+        powers = np.cumprod(np.full(place.max() + 1, _FACTOR, np.uint64))
+        return np.add.reduceat(self.mixed[:-1] * powers[place], self.spaces[:-1])
+
+    def gram_hashes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """A 64-bit hash of each n-gram of ``size`` characters, and the word that holds it; one space is no n-gram."""
+        start = np.arange(len(self.owner))
+        fits = start + size - 1 <= self.spaces[self.owner + 1]
+        if size == 1:
+            fits &= start != self.spaces[self.owner]
+        start = start[fits]
+        total = np.zeros(len(start), np.uint64)
+        for i in range(size):
+            total = (total + self.mixed[start + i]) * np.uint64(_FACTOR)
+        return total ^ (total >> np.uint64(31)), self.owner[fits]
+
+
+class Frequencies:
+    """Log frequency in each language of words or n-grams, found by their hashes."""
+
+    def __init__(self, hashes: np.ndarray, langs: np.ndarray, counts: np.ndarray, languages: int) -> None:
+        self.hashes, row = np.unique(hashes, return_inverse=True)
+        table = np.bincount(row * languages + langs, counts, len(self.hashes) * languages).reshape(len(self.hashes), languages) + 0.5
+        self.logs = np.log(table / table.sum(axis=0)).astype(np.float32)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Row of each hash, or -1."""
+        if not len(self.hashes):
+            return np.full(len(hashes), -1)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, at, -1)
+
+
 class WordFirstModel:
     """Log frequencies of words and n-grams in each language."""
 
-    def __init__(self, counts: list[tuple[str, str, int]]) -> None:
-        """``counts``: language, word and how often the language's texts use it."""
-        self.languages = sorted({lang for lang, _, _ in counts})
-        column = {lang: i for i, lang in enumerate(self.languages)}
-        tables: list[dict] = [defaultdict(lambda: np.zeros(len(column), np.float32)) for _ in range(LONGEST_GRAM + 1)]
-        for lang, word, n in counts:
-            tables[0][word.encode()][column[lang]] += n
-            padded = f" {word} "
-            for size in range(1, LONGEST_GRAM + 1):
-                for i in range(len(padded) - size + 1):
-                    tables[size][padded[i : i + size]][column[lang]] += n
-        self.words, *self.grams = [self.log_frequencies(t) for t in tables]
-
-    def log_frequencies(self, table: dict) -> dict:
-        if not table:
-            return {}
-        values = np.array(list(table.values())) + 0.5
-        return dict(zip(table, np.log(values / values.sum(axis=0)).astype(np.float32)))
-
-    def word_score(self, word: bytes) -> np.ndarray:
-        """Log frequency per language of a word or, if unknown, of its longest known n-grams."""
-        if (known := self.words.get(word)) is not None:
-            return known
-        padded = f" {word.decode('utf-8', 'replace')} "
+    def __init__(self, langs: list[str], words: list[str], counts: list[int]) -> None:
+        """A language, one of its words and how often the language's texts use it, row by row."""
+        self.languages, lang = np.unique(np.array(langs, dtype=str), return_inverse=True)
+        self.languages = self.languages.tolist()
+        n = np.array(counts, float)
+        spaced = SpacedWords([w.encode() for w in words])
+        self.words = Frequencies(spaced.word_hashes(), lang, n, len(self.languages))
+        self.grams = []
+        for size in range(1, LONGEST_GRAM + 1):
+            hashes, owner = spaced.gram_hashes(size)
+            self.grams.append(Frequencies(hashes, lang[owner], n[owner], len(self.languages)))
+
+    def word_scores(self, words: list[bytes]) -> np.ndarray:
+        """Log frequencies of each word or, where it is unknown, means over its longest known n-grams."""
+        spaced = SpacedWords(words)
+        row = self.words.find(spaced.word_hashes())
+        scores = np.zeros((len(words), len(self.languages)), np.float32)
+        scores[row >= 0] = self.words.logs[row[row >= 0]]
+        unknown = row < 0
         for size in range(LONGEST_GRAM, 0, -1):
-            table = self.grams[size - 1]
-            found = [x for i in range(len(padded) - size + 1) if (x := table.get(padded[i : i + size])) is not None]
-            if found:
-                return sum(found) / len(found)
-        return np.zeros(len(self.languages), np.float32)
+            if not unknown.any():
+                break
+            hashes, owner = spaced.gram_hashes(size)
+            hashes, owner = hashes[unknown[owner]], owner[unknown[owner]]
+            row = self.grams[size - 1].find(hashes)
+            owner, logs = owner[row >= 0], self.grams[size - 1].logs[row[row >= 0]]
+            found = np.bincount(owner, minlength=len(words))
+            known = found > 0
+            for i, log in enumerate(logs.T):
+                scores[known, i] = np.bincount(owner, log, len(words))[known] / found[known]
+            unknown &= ~known
+        return scores
 
 
 class Scorer:
@@ -81,26 +134,36 @@ class Scorer:
         self.place: dict[bytes, int] = {}
         self.table = np.zeros((CACHED_WORDS, max(1, len(model.languages))), np.float32)
 
-    def places(self, words: list[bytes]) -> list[int]:
-        """Where each word's score stands in the table."""
-        if new := set(words).difference(self.place):
-            if len(self.place) + len(new) > len(self.table):
-                self.place.clear()
-                new = set(words)
-                if len(new) > len(self.table):
-                    self.table = np.zeros((len(new), self.table.shape[1]), np.float32)
-            for i, word in enumerate(new, len(self.place)):
-                self.table[i] = self.model.word_score(word)
-                self.place[word] = i
-        return list(map(self.place.__getitem__, words))
-
-    def predict(self, text: bytes) -> tuple[str, float]:
-        """The likeliest language and its share of the likelihood; a text without letters is ``und``."""
-        decoded = text.decode("utf-8", "replace")
-        if not self.model.languages or not _LETTER.search(decoded):
+    def learn(self, texts: list[list[bytes]]) -> None:
+        """Put the scores of all words of some texts into the table."""
+        new = set().union(*texts).difference(self.place)
+        if len(self.place) + len(new) > len(self.table):
+            self.place.clear()
+            new = set().union(*texts)
+            if len(new) > len(self.table):
+                self.table = np.zeros((len(new), self.table.shape[1]), np.float32)
+        start = len(self.place)
+        self.table[start : start + len(new)] = self.model.word_scores(list(new))
+        self.place.update(zip(new, range(start, start + len(new))))
+
+    def predict(self, texts: list[bytes]) -> Iterator[tuple[str, float]]:
+        """The likeliest language of each text and its share of the likelihood; a text without letters is ``und``."""
+        start = 0
+        while start < len(texts):
+            end, size = start, 0
+            while end < len(texts) and size < TEXT_BYTES:
+                size += len(texts[end])
+                end += 1
+            words = [[w for w in word_list(t) if not w.isdigit()] for t in texts[start:end]]
+            if self.model.languages:
+                self.learn(words)
+            yield from map(self.language, texts[start:end], words)
+            start = end
+
+    def language(self, text: bytes, words: list[bytes]) -> tuple[str, float]:
+        if not self.model.languages or not _LETTER.search(text.decode("utf-8", "replace")):
             return UNKNOWN, 0.0
-        words = [w for w in word_list(text) if not w.isdigit()]
-        total = self.table[self.places(words)].sum(axis=0, dtype=np.float64)
+        total = self.table[[self.place[w] for w in words]].sum(axis=0, dtype=np.float64)
         share = np.exp(total - total.max())
         best = int(share.argmax())
         return self.model.languages[best], float(share[best] / share.sum())
@@ -109,34 +172,9 @@ class Scorer:
 def learn_languages(docs: DataFrame, key: str = "doc_id", lang: str = "lang", text: str = "text") -> WordFirstModel:
     """Learn from all rows with a language, or from a sample of about ``TRAINING_DOCS`` of them."""
     rows = bounded_sample(docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()), key, TRAINING_DOCS)
-    counts = (
-        rows.select(F.col(lang).alias("lang"), F.explode(words_column(F.col(text))).alias("word"))
-        .groupBy("lang", ascii_lower(F.col("word")).alias("word"))
-        .count()
-    )
-    return WordFirstModel([tuple(r) for r in most_frequent(stage(counts, "language-words"), MODEL_WORDS).collect()])
-
-
-def most_frequent(counts: DataFrame, size: int) -> DataFrame:
-    """About ``size`` most frequent words of each language, or all if there are fewer; a hash chooses among equals."""
-    words: dict[str, list[tuple[int, int]]] = defaultdict(list)
-    for row in counts.groupBy("lang", F.col("count").alias("uses")).agg(F.count("*").alias("words")).collect():
-        words[row.lang].append((row.uses, row.words))
-    limits = []
-    for lang, sizes in words.items():
-        least, share, room = 0, 1.0, size
-        for uses, n in sorted(sizes, reverse=True):
-            if n > room:
-                least, share = uses, room / n
-                break
-            room -= n
-        limits.append((lang, least, int(share * 1_000_000)))
-    if not limits:
-        return counts
-    least = counts.sparkSession.createDataFrame(limits, "lang string, _least bigint, _share bigint")
-    chosen = F.pmod(F.xxhash64("word"), F.lit(1_000_000)) < F.col("_share")
-    kept = (F.col("count") > F.col("_least")) | ((F.col("count") == F.col("_least")) & chosen)
-    return counts.join(F.broadcast(least), "lang").where(kept).select("lang", "word", "count")
+    words = rows.select(F.col(lang).alias("lang"), F.explode(words_column(F.col(text))).alias("word"))
+    counts = words.groupBy("lang", ascii_lower(F.col("word")).alias("word")).agg(F.count("*").alias("n")).toArrow()
+    return WordFirstModel(*(counts[name].to_pylist() for name in ("lang", "word", "n")))
 
 
 def language_column(df: DataFrame, model: WordFirstModel, text: str = "text") -> Column:
@@ -148,7 +186,7 @@ def language_column(df: DataFrame, model: WordFirstModel, text: str = "text") ->
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = Scorer(shared.value)
         for batch in batches:
-            found = [scorer.predict(t) for t in utf8_values(batch)]
+            found = scorer.predict(utf8_values(batch))
             yield pa.array([{"lang_pred": lang, "score": score} for lang, score in found], kind)
 
     return predict(F.col(text))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -55,8 +56,13 @@ class RankCodec:
     """Encodes and decodes with one set of ranks; special tokens are ordinary text."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+        self.ranks = ranks
         self.encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-        self.unsplit = tiktoken.Encoding("unsplit", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def unsplit(self) -> tiktoken.Encoding:
+        """Takes a text as one match; few texts need it, and it is as large as ``encoding``."""
+        return tiktoken.Encoding("unsplit", pat_str=r"[\s\S]+", mergeable_ranks=self.ranks, special_tokens={})
 
     def tokens(self, text: str) -> Iterator[list[int]]:
         """The text's ids, piece by piece."""

@@ -28,13 +28,42 @@ def test_languages_by_words_then_by_grams(spark):
     assert languages.learn_languages(docs.limit(0)).languages == []
 
 
-def test_a_rare_language_keeps_its_words(spark, monkeypatch):
-    monkeypatch.setattr(languages, "MODEL_WORDS", 100)
+def test_every_word_of_every_language_is_known(spark):
     # Made-up words: many frequent ones of one language, few of another.
-    rows = [(i, " ".join(f"often{k}" for k in range(300)), "aa") for i in range(5)] + [(9, " ".join(f"rare{k}" for k in range(80)), "bb")]
+    rows = [(i, " ".join(f"often{k}" for k in range(300)), "aa") for i in range(5)] + [(9, " ".join(f"rare{k}é" for k in range(80)), "bb")]
     model = languages.learn_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
-    assert {f"rare{k}".encode() for k in range(80)} <= model.words.keys()
-    assert 50 < len(model.words) - 80 < 150
+    words = [*(f"often{k}".encode() for k in range(300)), *(f"rare{k}é".encode() for k in range(80))]
+    assert sorted(model.words.find(languages.SpacedWords(words).word_hashes())) == list(range(380))
+
+
+def test_word_scores_against_plain_counting():
+    draw = random.Random(9)
+    word = lambda: "".join(draw.choices("abcé中", k=draw.randint(1, 7)))
+    counts = {(draw.choice(["x", "y", "z"]), word()): draw.randint(1, 9) for _ in range(300)}
+    model = languages.WordFirstModel([k[0] for k in counts], [k[1] for k in counts], list(counts.values()))
+    tables = [{} for _ in range(6)]  # words, then n-grams by size: counts per language
+    for (lang, w), n in counts.items():
+        padded = f" {w} "
+        grams = [(s, padded[i : i + s]) for s in range(1, 6) for i in range(len(padded) - s + 1)]
+        for size, part in [(0, w), *(g for g in grams if g[1] != " ")]:
+            tables[size].setdefault(part, dict.fromkeys("xyz", 0))[lang] += n
+    total = [{lang: sum(row[lang] + 0.5 for row in t.values()) for lang in "xyz"} for t in tables]
+    log = lambda size, part, lang: math.log((tables[size][part][lang] + 0.5) / total[size][lang])
+    words = [word() for _ in range(300)] + ["q", "qa", "qqqqqqabc"]
+    backed_off = 0
+    for w, found in zip(words, model.word_scores([w.encode() for w in words]), strict=True):
+        padded, parts = f" {w} ", [(0, w)] if w in tables[0] else []
+        for size in range(5, 0, -1):
+            parts = parts or [(size, g) for i in range(len(padded) - size + 1) if (g := padded[i : i + size]) in tables[size]]
+        backed_off += w not in tables[0]
+        expected = [sum(log(s, p, lang) for s, p in parts) / max(1, len(parts)) for lang in "xyz"]
+        assert np.allclose(found, expected, atol=1e-4)
+    assert backed_off > 100
+
+
+def test_numbers_like_letters_are_no_letters():
+    scorer = languages.Scorer(languages.WordFirstModel(["aa"], ["word"], [1]))
+    assert [lang for lang, _ in scorer.predict(["½ ² Ⅷ".encode(), b"x", b"", b"12"])] == ["und", "aa", "und", "und"]
 
 
 def test_machine_learns_a_pair_that_no_term_shows_alone():
