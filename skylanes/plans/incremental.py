@@ -3,12 +3,13 @@
 Steps, each safe to repeat after a stop:
 
 1. Pending files are weekly extracts with no ledger entry for the level.
-2. Their rows are dated and summed per (file, week, orig, dest) and stored
-   per file (dynamic partition overwrite, so a file's partition is replaced
-   whole and other files stay).
+2. Their rows are dated and summed per (file, week, orig, dest) and stored by
+   week under a new load number.
 3. Every week those files touch is recomputed as baseline plus all stored
-   file flows of that week, staged, and swapped into the published CSVs.
-4. The ledger gets one entry per newly loaded file, last.
+   flows of that week, staged, and swapped into the published CSVs. No other
+   week is read or written.
+4. The ledger gets one entry per newly loaded file, last. Only then do the
+   stored flows count for later loads.
 
 Only the pending file names (one per delivered file) reach the driver; all
 row data stays in Spark.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from skylanes.operators.joins import SMALL_BROADCAST_ROWS, bounded_broadcast
 from skylanes.operators.weeks import dated_flows, year_anchors
-from skylanes.plans.pipeline import LEVEL_PARTITIONS, write_file_flows
+from skylanes.plans.pipeline import LEVEL_PARTITIONS
 from skylanes.schemas import parse_level
 from skylanes.session import work_dir
 from skylanes.sinks import edges as sk
@@ -69,32 +70,24 @@ def publish_files(
     state: LoadState,
     level: str,
     rows: DataFrame,
-    files: DataFrame,
     admins: DataFrame | None,
     calendar: DataFrame,
-) -> tuple[DataFrame, DataFrame]:
-    """Store the flows of ``files`` and republish the weeks they touch.
+) -> tuple[int, DataFrame]:
+    """Store the flows of some files and republish the weeks they touch.
 
-    ``rows`` are the traffic rows of those files; ``files`` has one
-    ``source_file`` column. Returns the touched weeks (``week_start``), read
-    from a staged copy so later steps do not depend on the replaced data.
+    ``rows`` are the traffic rows of those files. Returns the load's number
+    and the merged edges of the touched weeks, read from a staged copy so
+    later steps do not depend on the replaced data.
     """
-    run = uuid.uuid4().hex
+    run = state.begin_run(spark)
+    staging = state.staging(uuid.uuid4().hex)
     flows = dated_flows(rows, year_anchors(calendar), level, admins, by=("source_file",))
-    write_file_flows(flows, state.flows, level)
-    stored = state.read_flows(spark).where(F.col("level") == F.lit(level))
-    files = bounded_broadcast(files, FILE_BROADCAST_ROWS)
-    touched_path = f"{state.staging(run)}/weeks"
-    stored.join(files, "source_file", "left_semi").select("week_start").distinct().write.parquet(touched_path)
-    touched = bounded_broadcast(spark.read.parquet(touched_path), SMALL_BROADCAST_ROWS)
-    baseline = state.read_baseline(spark).where(F.col("level") == F.lit(level)).select(*EDGE_COLUMNS)
-    parts = baseline.unionByName(stored.select(*EDGE_COLUMNS)).join(touched, "week_start", "left_semi")
-    merged = parts.groupBy("week_start", "orig", "dest").agg(F.sum("cnt").alias("cnt"))
-    merged_path = f"{state.staging(run)}/edges"
-    merged.write.parquet(merged_path)
-    staged = spark.read.parquet(merged_path).withColumn("level", F.lit(level))
-    sk.write_weekly_edges(staged, state.published, mode="overwrite", partition_by=("level", "week_start"))
-    return spark.read.parquet(touched_path), spark.read.parquet(merged_path)
+    weeks = state.store_flows(flows, level, run)
+    merged = state.week_parts(spark, level, weeks, run).groupBy("week_start", "orig", "dest").agg(F.sum("cnt").alias("cnt"))
+    merged.write.parquet(f"{staging}/edges")
+    edges = spark.read.parquet(f"{staging}/edges")
+    sk.write_weekly_edges(edges.withColumn("level", F.lit(level)), state.published, mode="overwrite", partition_by=("level", "week_start"))
+    return run, edges
 
 
 def staged_files(state: LoadState, files: DataFrame) -> DataFrame:
@@ -104,17 +97,17 @@ def staged_files(state: LoadState, files: DataFrame) -> DataFrame:
     return files.sparkSession.read.schema("source_file string").parquet(path)
 
 
-def record_loads(spark: SparkSession, state: LoadState, level: str, files: DataFrame) -> None:
-    """Append one ledger entry per file of ``files`` (``source_file``) not yet recorded at ``level``.
+def record_loads(spark: SparkSession, state: LoadState, level: str, files: DataFrame, run: int) -> None:
+    """Append one ledger entry of load ``run`` per file of ``files`` (``source_file``) not yet recorded at ``level``.
 
     Entry ids rise above the existing ones; they are unique but may skip numbers.
     """
     ledger = state.read_ledger(spark)
     done = ledger.where(F.col("level") == F.lit(level)).select("source_file")
-    top = ledger.agg(F.max("entry_id"), F.max("run_id")).first()
+    top = ledger.agg(F.max("entry_id")).first()[0] or 0
     entries = files.join(done, "source_file", "left_anti").select(
-        (F.lit((top[0] or 0) + 1) + F.monotonically_increasing_id()).alias("entry_id"),
-        F.lit((top[1] or 0) + 1).cast("long").alias("run_id"),
+        (F.lit(top + 1) + F.monotonically_increasing_id()).alias("entry_id"),
+        F.lit(run).cast("long").alias("run_id"),
         F.lit(level).alias("level"),
         "source_file",
         F.current_timestamp().alias("loaded_at"),
@@ -148,8 +141,8 @@ def load_pending(
         return spark.createDataFrame([], EDGES_DDL)
     files = staged_files(state, pending.select(F.col("file_name").alias("source_file")))
     rows = traffic.join(bounded_broadcast(files, FILE_BROADCAST_ROWS), "source_file", "left_semi")
-    _touched, merged = publish_files(spark, state, level, rows, files, admins, calendar)
-    record_loads(spark, state, level, files)
+    run, merged = publish_files(spark, state, level, rows, admins, calendar)
+    record_loads(spark, state, level, files, run)
     return merged.select(*EDGE_COLUMNS)
 
 

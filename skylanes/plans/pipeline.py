@@ -20,8 +20,7 @@ from skylanes.session import work_dir
 from skylanes.sinks import edges as sk
 from skylanes.sinks.layout import by_output_partition, stage
 from skylanes.sinks.load_state import read_stored_flows
-from skylanes.sources.flow_parts import parse_flow_lines
-from skylanes.sources.files import read_traffic_text
+from skylanes.sources.flow_parts import parse_flow_lines, read_part_lines
 from skylanes.sources.tables import read_table
 
 LEVEL_PARTITIONS = {"level": T.StringType(), "week_start": T.DateType()}
@@ -111,14 +110,6 @@ def extract_to_weekly_edges(
     return publish_extracts(traffic, admins, calendar, level, output or work_dir(spark, "extract_to_weekly_edges"))
 
 
-def delivered_to_weekly_edges(
-    spark: SparkSession, folder: str, admins: DataFrame | None, calendar: DataFrame, level: str, output: str
-) -> DataFrame:
-    """Turn a folder of delivered extract files (tab-separated, plain or gzip) into weekly edge lists."""
-    traffic = read_traffic_text(spark, folder, pattern="*_W_*.csv*")
-    return publish_extracts(traffic, admins, calendar, level, output)
-
-
 def publish_extracts(traffic: DataFrame, admins: DataFrame | None, calendar: DataFrame, level: str, output: str) -> DataFrame:
     """Publish the dated weekly edge lists of extract rows at ``level``.
 
@@ -207,7 +198,7 @@ def dated_part_edges(lines: DataFrame, calendar: DataFrame, fields: Sequence[str
     parsed = parse_flow_lines(lines, fields).where(F.col("week").isNotNull())
     dated = with_week_start(parsed, year_anchors(calendar)).where(F.col("week_start").isNotNull())
     return dated.select(
-        F.regexp_extract("part_path", r"stage/([^/]+)/", 1).alias("level"),
+        F.regexp_extract("part_path", r"^(?:.*/)?stage/([^/]+)/", 1).alias("level"),
         "week_start",
         F.col("origin").alias("orig"),
         F.col("destination").alias("dest"),
@@ -221,15 +212,30 @@ def publish_flow_parts(
     fields: Sequence[str] = DEFAULT_PART_FIELDS,
     output: str | None = None,
 ) -> DataFrame:
-    """Date stored aggregate part lines and publish them as weekly edge lists per level.
+    """Publish the table of stored aggregate part lines, see ``publish_part_lines``."""
+    lines, calendar = read_table(spark, data_dir, "flow_parts"), read_table(spark, data_dir, "week_definitions")
+    return publish_part_lines(lines, calendar, output or work_dir(spark, "publish_flow_parts"), fields)
+
+
+def publish_part_folder(
+    spark: SparkSession, folder: str, calendar: DataFrame, output: str, fields: Sequence[str] = DEFAULT_PART_FIELDS
+) -> DataFrame:
+    """Publish the part files below ``folder``, whose paths hold ``stage/<level>/``, see ``publish_part_lines``.
 
-    Returns the published edges, from the staged copy they were written from.
+    Marker files, empty parts and files whose names do not end in ``csv`` are ignored.
     """
-    output = output or work_dir(spark, "publish_flow_parts")
-    edges = dated_part_edges(
-        read_table(spark, data_dir, "flow_parts"), read_table(spark, data_dir, "week_definitions"), fields
-    )
-    edges = stage(edges, work_dir(spark, "staged_edges"))
+    return publish_part_lines(read_part_lines(spark, folder), calendar, output, fields)
+
+
+def publish_part_lines(
+    lines: DataFrame, calendar: DataFrame, output: str, fields: Sequence[str] = DEFAULT_PART_FIELDS
+) -> DataFrame:
+    """Date stored aggregate lines (``part_path, line``) and publish them as weekly edge lists per level.
+
+    Equal lines stay separate. Returns the published edges, from the staged
+    copy they were written from.
+    """
+    edges = stage(dated_part_edges(lines, calendar, fields), work_dir(lines.sparkSession, "staged_edges"))
     sk.write_weekly_edges(edges, output, partition_by=("level", "week_start"))
     return edges.select("level", "week_start", "orig", "dest", "cnt")
 

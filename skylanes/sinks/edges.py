@@ -22,6 +22,8 @@ from skylanes.sinks.layout import by_output_partition
 
 # A reader takes quoted empty text as text only if NULL has another spelling; an unquoted empty field stays NULL.
 NULL_TEXT = "\\N"
+# First line of the flat weekly files of the original program.
+FLAT_HEADER = "orig, dest, cnt"
 PART_COLUMNS = ("year", "week", "cnt", "orig", "dest")
 
 
@@ -48,10 +50,11 @@ def part_schema(fields: Sequence[str]) -> T.StructType:
 def read_flow_parts(spark: SparkSession, path: str, fields: Sequence[str] = PART_COLUMNS) -> DataFrame:
     """Read headerless part files, naming columns by position from ``fields``.
 
-    Surplus columns in a file are dropped; marker files such as ``_SUCCESS``
-    and empty parts contribute no rows.
+    Only files whose names end in ``csv`` are read. Surplus columns in a file
+    are dropped, and empty parts contribute no rows.
     """
-    return spark.read.schema(part_schema(fields)).option("mode", "PERMISSIVE").option("nullValue", NULL_TEXT).csv(path)
+    reader = spark.read.schema(part_schema(fields)).option("mode", "PERMISSIVE").option("nullValue", NULL_TEXT)
+    return reader.option("pathGlobFilter", "*csv").csv(path)
 
 
 def _check_dated(edges: DataFrame) -> None:
@@ -102,13 +105,35 @@ def read_weekly_edges(spark: SparkSession, path: str, partition_types: dict[str,
     return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").option("nullValue", NULL_TEXT).csv(path)
 
 
-def read_flat_weekly_edges(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of flat weekly files, ``YYYY-MM-DD.csv`` with the header ``orig, dest, cnt``.
+def read_flat_weekly_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Read flat weekly files, ``<level>/YYYY-MM-DD.csv``, line by line.
 
-    Batches may be separated by blank lines. Returns ``file_name, week_start,
-    orig, dest, cnt``, a row per line, so repeated pairs stay apart.
+    Such a file begins with the line ``orig, dest, cnt`` and holds batches of
+    ``orig,dest,cnt`` without quoting, each followed by an empty line. An
+    empty field is NULL and text is kept as it stands. Returns ``level,
+    file_name, week_start, orig, dest, cnt, line, problem`` with a row for each
+    line but headers and empty ones. ``problem`` says why a line is no edge:
+    ``no_date`` in the file's name, ``not_three_fields`` or ``no_number`` as the
+    count; it is NULL for edges.
     """
-    lines = spark.read.schema(EDGE_SCHEMA).option("header", True).option("nullValue", NULL_TEXT)
-    found = lines.option("pathGlobFilter", "????-??-??.csv").csv(folder)
-    named = found.select(F.col("_metadata.file_name").alias("file_name"), "orig", "dest", "cnt")
-    return named.select("file_name", file_date("file_name").alias("week_start"), "orig", "dest", "cnt")
+    lines = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+    fields = F.split("line", ",", -1)
+
+    def field(place: int):
+        return F.nullif(F.get(fields, F.lit(place)), F.lit(""))
+
+    named = lines.where(~F.col("value").isin("", "\r", FLAT_HEADER, FLAT_HEADER + "\r")).select(
+        F.element_at(F.split("_metadata.file_path", "/"), -2).alias("level"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("line"),
+    )
+    parsed = named.select(
+        "level", "file_name", file_date("file_name").alias("week_start"),
+        field(0).alias("orig"), field(1).alias("dest"), field(2).try_cast("long").alias("cnt"), "line",
+    )
+    problem = (
+        F.when(F.col("week_start").isNull(), "no_date")
+        .when(F.size(fields) != 3, "not_three_fields")
+        .when(F.col("cnt").isNull() & (F.trim(field(2)) != ""), "no_number")
+    )
+    return parsed.withColumn("problem", problem)

@@ -5,24 +5,30 @@ Layout below the state folder:
 - ``ledger/``: one row per (level, source_file) load, appended after publishing.
 - ``baseline/``: weekly edges published before this state took over, by level
   and week (repeated pairs summed).
-- ``flows/``: dated flows per loaded file, partitioned by level and file.
+- ``flows/``: dated flows per loaded file, partitioned by level, week and load.
+- ``runs/``: the numbers of all loads begun. Flows count once the ledger has
+  their load's number, so what a stopped load left behind is never read.
 - ``published/``: the weekly edge lists, CSV, one folder per level and week.
 
 A week's published edges are always recomputed as baseline plus stored file
 flows, never read back from the published copy, so repeating a step after a
-stop gives the same result.
+stop gives the same result. Both are partitioned by week, so a load reads only
+the weeks it touches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skylanes.functions.columns import file_date
-from skylanes.sinks.layout import by_output_partition
+from skylanes.operators.joins import SMALL_BROADCAST_ROWS, bounded_broadcast
+from skylanes.sinks.layout import by_output_partition, exists
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -33,20 +39,13 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("loaded_at", T.TimestampType(), False),
     ]
 )
-FLOW_SCHEMA = "level string, source_file string, week_start date, orig string, dest string, cnt bigint"
+FLOW_SCHEMA = "source_file string, orig string, dest string, cnt bigint, level string, week_start date, run_id bigint"
 BASELINE_SCHEMA = "level string, week_start date, orig string, dest string, cnt bigint"
 
 
 UNDATED_DDL = "file_name string, orig string, dest string, cnt bigint, level string"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_stored_flows(spark: SparkSession, path: str) -> DataFrame:
     """Flows stored per level and source file; the schema is declared, so an empty store reads as no rows."""
     stored = spark.read.schema("week_start date, orig string, dest string, cnt bigint, level string, source_file string")
@@ -71,6 +70,14 @@ class LoadState:
     def flows(self) -> str:
         return f"{self.root}/flows"
 
+    @property
+    def runs(self) -> str:
+        return f"{self.root}/runs"
+
+    @property
+    def set_aside(self) -> str:
+        return f"{self.root}/set_aside"
+
     @property
     def undated(self) -> str:
         return f"{self.root}/undated"
@@ -83,30 +90,59 @@ class LoadState:
         return f"{self.root}/staging/{run}"
 
     def has_ledger(self, spark: SparkSession) -> bool:
-        return _exists(spark, self.ledger)
+        return exists(spark, self.ledger)
 
     def read_undated(self, spark: SparkSession) -> DataFrame:
         """Adopted rows whose file name holds no date; they belong to no week."""
-        if not _exists(spark, self.undated):
+        if not exists(spark, self.undated):
             return spark.createDataFrame([], UNDATED_DDL)
         return spark.read.schema(UNDATED_DDL).parquet(self.undated)
 
     def read_ledger(self, spark: SparkSession) -> DataFrame:
-        if _exists(spark, self.ledger):
+        if exists(spark, self.ledger):
             return spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger)
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
     def read_baseline(self, spark: SparkSession) -> DataFrame:
-        if _exists(spark, self.baseline):
+        if exists(spark, self.baseline):
             stored = spark.read.schema("orig string, dest string, cnt bigint, level string, week_start date")
             return stored.parquet(self.baseline).select("level", "week_start", "orig", "dest", "cnt")
         return spark.createDataFrame([], BASELINE_SCHEMA)
 
     def read_flows(self, spark: SparkSession) -> DataFrame:
-        if _exists(spark, self.flows):
-            return read_stored_flows(spark, self.flows)
+        if exists(spark, self.flows):
+            return spark.read.schema(FLOW_SCHEMA).parquet(self.flows)
         return spark.createDataFrame([], FLOW_SCHEMA)
 
+    def begin_run(self, spark: SparkSession) -> int:
+        """A number that no load has had, stopped ones included."""
+        begun = self.read_ledger(spark).select("run_id")
+        if exists(spark, self.runs):
+            begun = begun.unionByName(spark.read.schema("run_id bigint").parquet(self.runs))
+        run = (begun.agg(F.max("run_id")).first()[0] or 0) + 1
+        spark.createDataFrame([(run,)], "run_id bigint").coalesce(1).write.mode("append").parquet(self.runs)
+        return run
+
+    def store_flows(self, flows: DataFrame, level: str, run: int) -> list[date]:
+        """Keep the dated flows of one load; returns the weeks they touch, as many as the calendar has at most."""
+        rows = flows.select("source_file", "orig", "dest", "cnt", F.lit(level).alias("level"), "week_start", F.lit(run).cast("long").alias("run_id"))
+        keys = ("level", "week_start", "run_id")
+        by_output_partition(rows, *keys).write.mode("append").partitionBy(*keys).parquet(self.flows)
+        own = self.read_flows(flows.sparkSession).where((F.col("level") == level) & (F.col("run_id") == run))
+        return sorted(r[0] for r in own.select("week_start").distinct().collect())
+
+    def week_parts(self, spark: SparkSession, level: str, weeks: Sequence[date], run: int) -> DataFrame:
+        """All that ``weeks`` are made of: the baseline, the flows of finished loads and those of ``run``.
+
+        Other weeks' partitions are not read.
+        """
+        chosen = (F.col("level") == level) & F.col("week_start").isin(list(weeks))
+        finished = self.read_ledger(spark).where(F.col("level") == level).select("run_id")
+        finished = finished.unionByName(spark.range(run, run + 1).toDF("run_id")).distinct()
+        flows = self.read_flows(spark).where(chosen).join(bounded_broadcast(finished, SMALL_BROADCAST_ROWS), "run_id", "left_semi")
+        columns = ("week_start", "orig", "dest", "cnt")
+        return self.read_baseline(spark).where(chosen).select(*columns).unionByName(flows.select(*columns))
+
 
 def adopt_existing(
     spark: SparkSession, state: LoadState, ledger: DataFrame, published: DataFrame, level: str | None = None
@@ -122,7 +158,7 @@ def adopt_existing(
     dynamic overwrite and a marker is written last, so a stop during
     adoption is repaired by running it again.
     """
-    if not _exists(spark, state.ledger):
+    if not exists(spark, state.ledger):
         ledger.select(*LEDGER_SCHEMA.fieldNames()).write.mode("overwrite").parquet(state.ledger)
     if level is None:
         levels = [r[0] for r in published.select("level").distinct().collect()]
@@ -130,7 +166,7 @@ def adopt_existing(
         levels = [level]
     for lv in levels:
         marker = f"{state.root}/adopted/level={lv}"
-        if _exists(spark, marker):
+        if exists(spark, marker):
             continue
         own = published.where(F.col("level") == F.lit(lv)).withColumn("week_start", file_date("file_name"))
         dated = own.where(F.col("week_start").isNotNull())

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,12 @@ from skylanes.schemas import DEFAULT_PART_FIELDS, FLOW_PART_TYPES
 STANDARD_FIELDS = ("year", "week", "count", "origin", "destination")
 
 
+def read_part_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``part_path, line`` of all part files below ``folder``: files whose names end in ``csv``."""
+    reader = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*csv")
+    return reader.text(folder).select(F.col("_metadata.file_path").alias("part_path"), F.col("value").alias("line"))
+
+
 def parse_flow_lines(lines: DataFrame, fields: Sequence[str] = DEFAULT_PART_FIELDS, line_col: str = "line") -> DataFrame:
     """Parse non-empty lines, naming fields by position from ``fields``.
 

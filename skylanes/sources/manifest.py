@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 
 from skylanes.functions.columns import WEEKLY_MARKER, dataset_name, file_date, is_weekly_extract, month_token
 from skylanes.operators.joins import SMALL_BROADCAST_ROWS, bounded_broadcast
-
-# Bound on distinct published file names of one level (one per week).
-PUBLISHED_NAMES_BROADCAST_ROWS = 1_000_000
+from skylanes.sinks.layout import exists
 
 
 def list_delivered_files(spark: SparkSession, folder: str, pattern: str = f"*{WEEKLY_MARKER}*") -> DataFrame:
-    """List a delivery folder as ``file_name, size_bytes, delivered_at``.
+    """List a delivery folder as ``file_name, size_bytes, delivered_at, path``.
 
     The listing runs on the executors through the ``binaryFile`` source with
     only metadata columns selected, so file contents are not read.
@@ -32,9 +30,24 @@ def list_delivered_files(spark: SparkSession, folder: str, pattern: str = f"*{WE
         F.element_at(F.split("path", "/"), -1).alias("file_name"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("delivered_at"),
+        "path",
     )
 
 
+def list_weekly_files(spark: SparkSession, folder: str) -> DataFrame:
+    """List the weekly edge lists below an output folder as ``file_name``, such as ``2015-01-05.csv``.
+
+    A list is either one file of that name or all files of a folder
+    ``week_start=2015-01-05``. A folder that is not there has none.
+    """
+    if not exists(spark, folder):
+        return spark.createDataFrame([], "file_name string")
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "true").load(folder)
+    week = F.regexp_extract("path", r"/week_start=([^/]+)/[^/]+$", 1)
+    name = F.when(week != "", F.concat(week, F.lit(".csv"))).otherwise(F.element_at(F.split("path", "/"), -1))
+    return listing.select(name.alias("file_name")).distinct()
+
+
 def input_manifest(extract_files: DataFrame) -> DataFrame:
     """Weekly extracts with their dataset name (no ``.gz``) and ``YYYY-MM`` month.
 
@@ -65,15 +78,18 @@ def pending_by_month(extract_files: DataFrame, published_edges: DataFrame, level
 
     This is the month rule of a folder-based incremental run: a month counts
     as done once any published name contains it, so files sharing a month are
-    pending or done together. The published names are one per week, a small
-    broadcast side of a substring anti-join.
+    pending or done together.
     """
-    candidates = extract_files.where(F.col("file_name").contains(WEEKLY_MARKER)).select(
-        "file_name", month_token("file_name").alias("month")
-    ).where(F.col("month").isNotNull())
-    names = published_edges.where(F.col("level") == F.lit(level)).select(F.col("file_name").alias("_done")).distinct()
-    names = bounded_broadcast(names, PUBLISHED_NAMES_BROADCAST_ROWS)
-    return candidates.join(names, F.col("_done").contains(F.col("month")), "left_anti")
+    names = published_edges.where(F.col("level") == F.lit(level)).select("file_name")
+    return without_published_month(extract_files, names).select("file_name", "month")
+
+
+def without_published_month(extract_files: DataFrame, names: DataFrame) -> DataFrame:
+    """Weekly extracts, with their ``month``, whose month stands in no ``file_name`` of ``names``."""
+    weekly = extract_files.where(is_weekly_extract("file_name")).withColumn("month", month_token("file_name"))
+    months = F.regexp_extract_all("file_name", F.lit(r"(?=(\d{4}-\d{2}))"), F.lit(1))  # those that overlap, too
+    done = names.select(F.explode(months).alias("month")).distinct()
+    return weekly.join(bounded_broadcast(done, SMALL_BROADCAST_ROWS), "month", "left_anti")
 
 
 def ledger_current_state(load_ledger: DataFrame, extract_files: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skylanes.functions.columns import WEEKLY_MARKER, dataset_name, is_weekly_extract
 from skylanes.schemas import TRAFFIC_SCHEMA
-from skylanes.sinks.layout import by_output_partition
+from skylanes.sinks.layout import by_output_partition, exists
 
 
 def extract_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -62,12 +62,6 @@ def run_to_end(
         raise RuntimeError(f"stream {name or ''} failed: {error}")
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def replace_file_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("source_file",)) -> None:
     """Write ``df`` replacing only the partitions it holds (one per source file)."""
     (

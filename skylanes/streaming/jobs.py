@@ -179,9 +179,9 @@ def incremental_stream(
         if files.isEmpty():
             return
         rows = batch.join(bounded_broadcast(files, FILE_BROADCAST_ROWS), "source_file", "left_semi")
-        touched, _merged = publish_files(spark, load_state, level, rows, files, admins, calendar)
-        append_new(touched, touched_log, ["week_start"])
-        record_loads(spark, load_state, level, files)
+        run, merged = publish_files(spark, load_state, level, rows, admins, calendar)
+        append_new(merged.select("week_start").distinct(), touched_log, ["week_start"])
+        record_loads(spark, load_state, level, files, run)
 
     run_to_end(extract_stream(spark, folder, max_files_per_trigger), handle, f"{load_state.root}/checkpoint")
     if not exists(spark, touched_log):

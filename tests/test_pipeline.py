@@ -13,7 +13,6 @@ from skylanes.plans import flows as fj
 from skylanes.plans import incremental as inc
 from skylanes.plans import pipeline as pl
 from skylanes.schemas import DEFAULT_PART_FIELDS
-from skylanes.sinks.edges import read_flat_weekly_edges
 from skylanes.sinks.load_state import LoadState, adopt_existing
 from skylanes.sources.tables import read_table
 from tests.support import assert_same_rows, data_dir, duckdb_rows, spark_rows
@@ -219,12 +218,3 @@ def test_withdrawn_file_is_not_returned(spark, scratch):
         rows.write.parquet(f"{scratch}/data/{table}.parquet")
     after = pl.flows_by_source_file(spark, f"{scratch}/data", "admin1", f"{scratch}/store")
     assert_same_rows(spark_rows(after), [r for r in before if r[0] != one])
-
-
-def test_flat_weekly_files(spark, tmp_path):
-    # Made up for the test: two batches, the second repeating a pair, and a file that is no week.
-    (tmp_path / "2015-01-05.csv").write_text('orig, dest, cnt\na,b,3\n,b,1\n\na,b,3\n"c,d",a,0\n')
-    (tmp_path / "notes.csv").write_text("orig, dest, cnt\nx,y,9\n")
-    rows = spark_rows(read_flat_weekly_edges(spark, str(tmp_path)))
-    week = ("2015-01-05.csv", dt.date(2015, 1, 5))
-    assert_same_rows(rows, [(*week, "a", "b", 3), (*week, None, "b", 1), (*week, "a", "b", 3), (*week, "c,d", "a", 0)])
