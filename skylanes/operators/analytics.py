@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skylanes.operators.flows import MEASURE
+from skylanes.operators.flows import MEASURE, airport_pair_sums, level_ends, lookup_level_ends
 from skylanes.operators.weeks import dated_flows, with_week_start, year_anchors
 
 def _zero():
@@ -217,3 +217,37 @@ def cabin_class_flows(traffic: DataFrame) -> DataFrame:
         F.sum("traffic_estimation_economy").alias("economy"),
         F.sum(MEASURE).alias("total"),
     )
+
+
+def week_completeness(traffic: DataFrame, extract_files: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each dated week's travellers as known after every delivery that added rows to it.
+
+    ``complete`` is the share of all that has arrived for the week to date; it
+    is NULL for a week without travellers. Rows of files that are not listed
+    and undated rows are left out.
+    """
+    per_file = traffic.groupBy("source_file", "year", "week").agg(F.coalesce(F.sum(MEASURE), _zero()).alias("added"))
+    files = extract_files.select(F.col("file_name").alias("source_file"), "delivered_at")
+    arrived = with_week_start(per_file, year_anchors(calendar)).where(F.col("week_start").isNotNull()).join(files, "source_file")
+    steps = arrived.groupBy("week_start", "delivered_at").agg(F.sum("added").alias("added"))
+    week = Window.partitionBy("week_start")
+    so_far = F.sum("added").over(week.orderBy("delivered_at"))
+    total = F.sum("added").over(week)
+    return steps.select("week_start", "delivered_at", "added", so_far.alias("so_far"), (so_far / F.nullif(total, _zero())).alias("complete"))
+
+
+def od_admin_levels_summary(traffic: DataFrame, admins: DataFrame) -> DataFrame:
+    """Pairs, travellers and the share of travellers in unknown areas, per level and week.
+
+    All levels come from one sum per airport pair.
+    """
+    pairs = airport_pair_sums(traffic)
+    country = level_ends(pairs, "admin0").withColumn("level", F.lit("admin0"))
+    ends = country.unionByName(lookup_level_ends(pairs, admins))
+    flows = ends.groupBy("level", "year", "week", "orig", "dest").agg(F.coalesce(F.sum(MEASURE), _zero()).alias("m"))
+    unknown = F.coalesce(F.sum(F.when(F.col("orig").isNull() | F.col("dest").isNull(), F.col("m"))), _zero())
+    weeks = flows.groupBy("level", "year", "week").agg(
+        F.count(F.lit(1)).alias("pairs"), F.sum("m").alias("travellers"), unknown.alias("_unknown")
+    )
+    share = F.col("_unknown") / F.nullif("travellers", _zero())
+    return weeks.select("level", "year", "week", "pairs", "travellers", share.alias("unknown_share"))

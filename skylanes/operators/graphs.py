@@ -212,47 +212,36 @@ def propagate_mass(edges: DataFrame, seed: str, steps: int) -> DataFrame:
     return mass.where(F.col("mass") > 0)
 
 
-def label_communities(edges: DataFrame, nodes: DataFrame, rounds: int = 10) -> DataFrame:
-    """``node, community`` by weighted label propagation on the undirected graph.
+def travel_steps(traffic: DataFrame) -> DataFrame:
+    """``year, src, dst, length``: 1 - ln of the share of a country's outbound travellers of the year who go to ``dst``."""
+    rows = traffic.where(F.col("year").isNotNull() & (F.col("origin_country") != F.col("destination_country")))
+    pairs = (
+        rows.groupBy("year", F.col("origin_country").alias("src"), F.col("destination_country").alias("dst"))
+        .agg(F.sum(MEASURE).alias("w"))
+        .where("w > 0")
+    )
+    share = F.col("w") / F.sum("w").over(Window.partitionBy("year", "src"))
+    return pairs.select("year", "src", "dst", (1 - F.log(share)).alias("length"))
+
 
-    Each round a node takes the label carrying the most weight among its
-    neighbours (ties to the smallest label), starting from its own id; nodes
-    update in two alternating halves so labels do not oscillate. Stops when no
-    label changes or after ``rounds`` rounds.
+def shortest_distances(steps: DataFrame, keys: tuple[str, ...] = ("year",)) -> DataFrame:
+    """``keys..., source, node, distance``: length of the shortest path between all nodes that have one.
+
+    Steps have positive lengths. Each round extends the paths that the round
+    before found or shortened by one step; no such path ends the search.
     """
-    sym = (
-        edges.select("src", "dst", "w")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
-        .where(F.col("src") != F.col("dst"))
-        .groupBy("src", "dst")
-        .agg(F.sum("w").alias("w"))
-    )
-    sym = materialize(sym)
-    labels = materialize(
-        nodes.select("node", F.col("node").alias("label"), (F.xxhash64("node") % 2 == 0).alias("_half"))
-    )
-    for round_no in range(1, 2 * rounds + 1):
-        half = round_no % 2 == 0
-        weights = (
-            sym.join(labels.select(F.col("node").alias("src"), "label"), "src")
-            .groupBy(F.col("dst").alias("node"), "label")
-            .agg(F.sum("w").alias("lw"))
-        )
-        best = weights.withColumn(
-            "_r", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("lw"), F.asc("label")))
-        ).where(F.col("_r") == 1).select("node", F.col("label").alias("best"))
-        new = labels.join(best, "node", "left").select(
-            "node",
-            F.when(F.col("_half") == F.lit(half), F.coalesce("best", "label")).otherwise(F.col("label")).alias("label"),
-            "_half",
-            (F.col("_half") == F.lit(half)) & F.col("best").isNotNull() & (F.col("best") != F.col("label")),
-        ).toDF("node", "label", "_half", "_changed")
-        new = materialize(new)
-        changed = new.where(F.col("_changed")).limit(1).count()
-        labels = new.drop("_changed")
-        if not changed and round_no % 2 == 0:
-            break
-    return labels.select("node", F.col("label").alias("community"))
+    steps = materialize(steps)
+    known = materialize(steps.select(*keys, F.col("src").alias("source"), F.col("dst").alias("node"), F.col("length").alias("distance")))
+    ends = [*keys, "source", "node"]
+    newer = known
+    while True:
+        longer = newer.withColumnRenamed("node", "src").join(steps, [*keys, "src"]).where("source <> dst")
+        offers = longer.groupBy(*keys, "source", F.col("dst").alias("node")).agg(F.min(F.col("distance") + F.col("length")).alias("distance"))
+        before = known.withColumnRenamed("distance", "_before")
+        newer = materialize(offers.join(before, ends, "left").where("_before IS NULL OR distance < _before").drop("_before"))
+        if newer.isEmpty():
+            return known
+        known = materialize(known.unionByName(newer).groupBy(*ends).agg(F.min("distance").alias("distance")))
 
 
 def area_year_edges(traffic: DataFrame, admins: DataFrame, year: int) -> DataFrame:
@@ -268,9 +257,10 @@ __all__ = [
     "bfs_hops",
     "connected_components",
     "country_edges",
-    "label_communities",
     "pagerank",
     "propagate_mass",
     "rank_scores",
+    "shortest_distances",
+    "travel_steps",
     "year_countries",
 ]

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skylanes.operators import analytics as an
+from skylanes.operators import itineraries as it
+from skylanes.operators import placement
 from skylanes.sources.tables import read_table
 
 _ANCHORS = """anchors AS (
@@ -192,6 +194,74 @@ FROM traffic_extract GROUP BY year, week, origin_country, destination_country
 """
 
 
+# Travellers per flown leg and week; a station is the next one that is not NULL.
+FLIGHT_LEG_FLOWS_SQL = """
+WITH t AS (
+  SELECT year, week, traffic_estimation AS m, coalesce(via_airport_1, via_airport_2) IS NOT NULL AS stops,
+         list_filter([origin_airport, via_airport_1, via_airport_2, destination_airport], lambda x: x IS NOT NULL) AS s
+  FROM traffic_extract WHERE year IS NOT NULL AND week IS NOT NULL AND traffic_estimation IS NOT NULL
+), legs AS (
+  SELECT year, week, m, stops, s[i] AS from_airport, s[i + 1] AS to_airport
+  FROM t, (SELECT unnest([1, 2, 3]) AS i) WHERE i < len(s)
+)
+SELECT year, week, from_airport, to_airport, CAST(sum(m) AS BIGINT) AS travellers,
+       CAST(sum(CASE WHEN stops THEN m ELSE 0 END) AS BIGINT) AS connecting
+FROM legs WHERE from_airport <> to_airport GROUP BY year, week, from_airport, to_airport
+"""
+
+# Shares of travellers with one and with two stopovers per week and country pair.
+ROUTE_STOPOVER_SHARE_SQL = """
+WITH t AS (
+  SELECT year, week, origin_country AS orig, destination_country AS dest, coalesce(traffic_estimation, 0) AS m,
+         (via_airport_1 IS NOT NULL)::INT + (via_airport_2 IS NOT NULL)::INT AS stops
+  FROM traffic_extract
+)
+SELECT year, week, orig, dest, CAST(sum(m) AS BIGINT) AS travellers,
+       sum(CASE WHEN stops = 1 THEN m ELSE 0 END)::DOUBLE / nullif(sum(m), 0) AS one_stop_share,
+       sum(CASE WHEN stops = 2 THEN m ELSE 0 END)::DOUBLE / nullif(sum(m), 0) AS two_stop_share
+FROM t GROUP BY year, week, orig, dest
+"""
+
+# What each delivery added to a week, and how complete the week was then.
+WEEK_COMPLETENESS_SQL = "WITH " + _ANCHORS + """, steps AS (
+  SELECT CAST(a.anchor + 7 * (t.week - 1) AS DATE) AS week_start, f.delivered_at,
+         coalesce(sum(t.traffic_estimation), 0) AS added
+  FROM traffic_extract t JOIN anchors a ON t.year = a.year JOIN extract_files f ON f.file_name = t.source_file
+  WHERE t.week IS NOT NULL AND a.anchor IS NOT NULL GROUP BY 1, 2
+), sums AS (
+  SELECT *, sum(added) OVER (PARTITION BY week_start ORDER BY delivered_at) AS so_far,
+         sum(added) OVER (PARTITION BY week_start) AS total
+  FROM steps
+)
+SELECT week_start, delivered_at, CAST(added AS BIGINT) AS added, CAST(so_far AS BIGINT) AS so_far,
+       so_far::DOUBLE / nullif(total, 0) AS complete
+FROM sums
+"""
+
+# Pairs, travellers and share of unknown areas per level and week.
+OD_ADMIN_LEVELS_SUMMARY_SQL = """
+WITH j AS (
+  SELECT t.year, t.week, t.traffic_estimation AS m, o.id_1 AS o1, o.id_2 AS o2, o.id_3 AS o3, o.id_4 AS o4,
+         o.id_5 AS o5, d.id_1 AS d1, d.id_2 AS d2, d.id_3 AS d3, d.id_4 AS d4, d.id_5 AS d5
+  FROM traffic_extract t JOIN airport_admins o ON o.iata_code = t.origin_airport
+       JOIN airport_admins d ON d.iata_code = t.destination_airport
+), e AS (
+  SELECT 'admin0' AS level, year, week, origin_country AS orig, destination_country AS dest, traffic_estimation AS m
+  FROM traffic_extract
+  UNION ALL SELECT 'admin1', year, week, o1, d1, m FROM j
+  UNION ALL SELECT 'admin2', year, week, o2, d2, m FROM j
+  UNION ALL SELECT 'admin3', year, week, o3, d3, m FROM j
+  UNION ALL SELECT 'admin4', year, week, o4, d4, m FROM j
+  UNION ALL SELECT 'admin5', year, week, o5, d5, m FROM j
+), p AS (
+  SELECT level, year, week, orig, dest, coalesce(sum(m), 0) AS m FROM e GROUP BY level, year, week, orig, dest
+)
+SELECT level, year, week, count(*) AS pairs, CAST(sum(m) AS BIGINT) AS travellers,
+       sum(CASE WHEN orig IS NULL OR dest IS NULL THEN m ELSE 0 END)::DOUBLE / nullif(sum(m), 0) AS unknown_share
+FROM p GROUP BY level, year, week
+"""
+
+
 def _traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "traffic_extract")
 
@@ -253,3 +323,33 @@ def yearly_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def cabin_class_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly country-to-country travellers per cabin class."""
     return an.cabin_class_flows(_traffic(spark, data_dir))
+
+
+def flight_leg_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly travellers on each flown leg, stopovers included: people who share a flight."""
+    return it.flight_leg_flows(_traffic(spark, data_dir))
+
+
+def route_stopover_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week and country pair, the shares of travellers with one and with two stopovers."""
+    return it.route_stopover_share(_traffic(spark, data_dir))
+
+
+def screening_airports(spark: SparkSession, data_dir: str, airports: int = 20) -> DataFrame:
+    """Airports where health screening would meet the most travellers of each year, each trip counted once."""
+    return it.screening_airports(_traffic(spark, data_dir), airports)
+
+
+def week_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each travel week was after every delivery."""
+    return an.week_completeness(_traffic(spark, data_dir), read_table(spark, data_dir, "extract_files"), _calendar(spark, data_dir))
+
+
+def od_admin_levels_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six levels compared week by week, in pairs, travellers and unknown areas."""
+    return an.od_admin_levels_summary(_traffic(spark, data_dir), read_table(spark, data_dir, "airport_admins"))
+
+
+def place_unknown_areas(spark: SparkSession, data_dir: str, level: str = "admin1") -> DataFrame:
+    """Yearly travellers between areas, with those of unknown areas spread over the known ones."""
+    return placement.place_unknown_areas(_traffic(spark, data_dir), read_table(spark, data_dir, "airport_admins"), level)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylanes.operators import graphs as gr
+from skylanes.operators.communities import modularity_communities
 from skylanes.operators.flows import od_flows
 from skylanes.sources.tables import read_table
 
@@ -69,10 +70,21 @@ def importation_risk(
     return gr.propagate_mass(edges, seed, k).select(F.col("node").alias("country"), F.col("mass").alias("risk"))
 
 
+def effective_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart countries are in each year's travel, which tells in which order an outbreak reaches them.
+
+    A step from one country to another has length 1 - ln P, where P is the
+    share of the first one's outbound travellers who go there. A distance is
+    the length of the shortest path.
+    """
+    found = gr.shortest_distances(gr.travel_steps(read_table(spark, data_dir, "traffic_extract")))
+    return found.select("year", "source", F.col("node").alias("country"), "distance")
+
+
 def travel_communities(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
     """Countries grouped into communities that mostly travel among themselves.
 
-    Weighted label propagation on the year's undirected country graph. Each
+    Modularity on the year's undirected country graph decides. Each
     row gives the community (named after a member), its size, and the share
     of the country's travellers (both directions, other countries) that stay
     inside the community.
@@ -80,7 +92,7 @@ def travel_communities(spark: SparkSession, data_dir: str, year: int = 2016) ->
     traffic = read_table(spark, data_dir, "traffic_extract")
     edges = gr.materialize(gr.country_edges(traffic, year))
     nodes = gr.year_countries(traffic, year)
-    comm = gr.materialize(gr.label_communities(edges, nodes))
+    comm = gr.materialize(modularity_communities(edges, nodes))
     c_src = comm.select(F.col("node").alias("src"), F.col("community").alias("c_src"))
     c_dst = comm.select(F.col("node").alias("dst"), F.col("community").alias("c_dst"))
     tagged = edges.join(c_src, "src").join(c_dst, "dst")

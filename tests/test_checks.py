@@ -38,6 +38,10 @@ CASES = [
     (an.flow_anomalies, an.FLOW_ANOMALIES_SQL),
     (an.yearly_country_totals, an.YEARLY_COUNTRY_TOTALS_SQL),
     (an.cabin_class_flows, an.CABIN_CLASS_FLOWS_SQL),
+    (an.flight_leg_flows, an.FLIGHT_LEG_FLOWS_SQL),
+    (an.route_stopover_share, an.ROUTE_STOPOVER_SHARE_SQL),
+    (an.week_completeness, an.WEEK_COMPLETENESS_SQL),
+    (an.od_admin_levels_summary, an.OD_ADMIN_LEVELS_SUMMARY_SQL),
     (pb.published_week_totals, pb.PUBLISHED_WEEK_TOTALS_SQL),
     (pb.compact_published_weeks, pb.COMPACT_PUBLISHED_SQL),
     (pb.published_drift, pb.PUBLISHED_DRIFT_SQL),

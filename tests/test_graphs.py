@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import heapq
+import math
 from collections import defaultdict, deque
 
 import numpy as np
 
+from skylanes.operators import communities
 from skylanes.plans import graphs as gj
 from tests.support import data_dir, duckdb_rows
 
@@ -151,3 +154,73 @@ def test_communities_cover_every_country(spark):
     for r in rows:
         sizes[r.community] += 1
     assert all(r.members == sizes[r.community] for r in rows)
+
+
+def modularity(weights, label):
+    """Modularity of a grouping, the plain way."""
+    total = 2 * sum(weights.values())
+    strength = defaultdict(float)
+    for (a, b), w in weights.items():
+        strength[a] += w
+        strength[b] += w
+    inside = sum(2 * w for (a, b), w in weights.items() if label[a] == label[b])
+    sizes = defaultdict(float)
+    for node, s in strength.items():
+        sizes[label[node]] += s
+    return inside / total - sum((s / total) ** 2 for s in sizes.values())
+
+
+def test_planted_communities_and_rising_modularity(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    # Made-up graph: four groups of different sizes that mostly travel among themselves, and a node without travel.
+    group = {f"n{i:02d}": i % 9 % 4 for i in range(30)}
+    names = sorted(group)
+    weights = {
+        (a, b): int(draw.integers(20, 60) if group[a] == group[b] else draw.integers(1, 6))
+        for i, a in enumerate(names) for b in names[i + 1 :]
+    }
+    history = []
+
+    def watched(links, labels, total):
+        if labels.count() == len(names) + 1:  # later rounds move merged nodes
+            history.append(modularity(weights, {r.node: r.label for r in labels.collect()}))
+        return chosen_moves(links, labels, total)
+
+    chosen_moves = communities.chosen_moves
+    monkeypatch.setattr(communities, "chosen_moves", watched)
+    edges = spark.createDataFrame([(a, b, w) if w % 2 else (b, a, w) for (a, b), w in weights.items()], "src string, dst string, w bigint")
+    nodes = spark.createDataFrame([(n,) for n in [*names, "alone"]], "node string")
+    found = {r.node: r.community for r in communities.modularity_communities(edges, nodes).collect()}
+    assert found.pop("alone") == "alone"
+    assert len(set(found.values())) == 4 == len({(group[n], c) for n, c in found.items()})
+    assert all(found[c] == c for c in found.values())
+    assert len(history) > 3 and all(a < b for a, b in zip(history, history[1:]))
+    assert modularity(weights, found) >= history[-1] - 1e-12
+    assert communities.modularity_communities(edges.limit(0), nodes).count() == len(names) + 1
+
+
+def test_effective_distance_equals_dijkstra(spark):
+    d = data_dir("sf0.001")
+    travel = defaultdict(dict)
+    for y, a, b, w in duckdb_rows(
+        "SELECT year, origin_country, destination_country, sum(traffic_estimation) FROM traffic_extract "
+        "WHERE year IS NOT NULL AND origin_country <> destination_country GROUP BY ALL HAVING sum(traffic_estimation) > 0", d,
+    ):
+        travel[y, a][b] = float(w)
+    expected = {}
+    for year, source in travel:
+        queue, done = [(0.0, source)], set()
+        while queue:
+            far, at = heapq.heappop(queue)
+            if at in done:
+                continue
+            done.add(at)
+            if at != source:
+                expected[year, source, at] = far
+            out = travel.get((year, at), {})
+            for to, w in out.items():
+                heapq.heappush(queue, (far + 1 - math.log(w / sum(out.values())), to))
+    got = {(r.year, r.source, r.country): r.distance for r in gj.effective_distance(spark, d).collect()}
+    assert got.keys() == expected.keys()
+    assert max(abs(got[k] - expected[k]) for k in got) < 1e-9
+    assert min(got.values()) >= 1
