@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylanes.llm.text import words_column
+from skylanes.llm.text import letters_apart_column, words_column
 
 # Words of a syncmer.
 K = 4
@@ -42,7 +42,7 @@ def anchors(docs: DataFrame, text: str = "text", out: str = "anchors") -> DataFr
     hashes = F.col("_hashes")
     places = F.transform(hashes, lambda x, i: F.struct(i.alias("place"), _run_hash(hashes, x, i).alias("hash")))
     return (
-        docs.withColumn("_hashes", F.transform(words_column(F.col(text)), lambda w: F.xxhash64(w)))
+        docs.withColumn("_hashes", F.transform(words_column(letters_apart_column(F.col(text))), lambda w: F.xxhash64(w)))
         .withColumn(
             out,
             F.filter(
@@ -78,7 +78,7 @@ def with_fingerprint(docs: DataFrame, text: str = "text", out: str = "fingerprin
     """
     whole = F.array(F.shiftleft(F.shiftrightunsigned(F.xxhash64(F.coalesce(text, F.lit(""))), 32), PLACE_BITS))
     return (
-        docs.withColumn("_hashes", F.transform(words_column(F.col(text)), lambda w: F.xxhash64(w)))
+        docs.withColumn("_hashes", F.transform(words_column(letters_apart_column(F.col(text))), lambda w: F.xxhash64(w)))
         .withColumn("_runs", _packed_runs(F.col("_hashes")))
         .withColumn(out, F.sort_array(F.when(F.size("_runs") > 0, F.col("_runs")).otherwise(whole)))
         .drop("_hashes", "_runs")

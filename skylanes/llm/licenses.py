@@ -72,12 +72,15 @@ class NoticeSearch:
 
     def spans(self, line: bytes) -> Iterator[dict]:
         """The notice's places in a line of words with a space before and after each."""
+        counted = spaces = 0
         for a, b in self.regions(line):
             for m in self.pattern.finditer(line, a, b, overlapped=True):
+                spaces += line.count(b" ", counted, m.start())
+                counted = m.start()
                 yield {
                     "notice": self.notice,
                     "label": self.label,
-                    "word": line.count(b" ", 0, m.start()) - 1,
+                    "word": spaces - 1,
                     "text": m[0].decode("utf-8", "replace"),
                     "errors": sum(m.fuzzy_counts),
                 }

@@ -3,7 +3,7 @@
 Texts are compared as weighted sets of five-word shingles, a shingle's weight
 being its number of occurrences. The likeness of two texts is their probability
 Jaccard: how often a random draw by weight, made alike for both, gives the same
-shingle. Signatures estimate it, texts with an equal band of their signatures
+shingle. In scripts without spaces each letter is a word. Signatures estimate it, texts with an equal band of their signatures
 are candidates, and candidates are verified on their whole texts.
 
 Equal texts are merged first. Then each candidate is compared with the smallest
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylanes.llm.text import stage, utf8_values, word_list
+from skylanes.llm.text import letters_apart, stage, utf8_values, word_list
 from skylanes.operators.joins import bounded_broadcast
 
 SHINGLE_WORDS = 5
@@ -67,7 +67,7 @@ class Shingler:
 
     def shingles(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Distinct shingle hashes, ascending, and their counts; a shorter text is one shingle."""
-        line = np.frombuffer(b" ".join(word_list(text)), np.uint8)
+        line = np.frombuffer(b" ".join(word_list(letters_apart(text))), np.uint8)
         if not len(line):
             return np.empty(0, np.uint64), np.empty(0)
         self.grow(len(line) + 1)

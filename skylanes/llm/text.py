@@ -8,6 +8,7 @@ one ``split`` give the words; Spark expressions use the same definition.
 from __future__ import annotations
 
 import os
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,10 @@ from skylanes.session import work_dir
 
 # What stands between words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Letters of scripts without spaces between words: Thai and Lao, kana, and Chinese characters.
+UNSPACED = r"[\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF]"
+_UNSPACED_BYTES = re.compile(rb"\xe0[\xb8-\xbb][\x80-\xbf]|\xe3[\x81-\x83\x90-\xbf][\x80-\xbf]|[\xe4-\xe9][\x80-\xbf][\x80-\xbf]")
+_UNSPACED_LEAD = re.compile(rb"[\xe0\xe3-\xe9]")
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _WORD_BYTES = bytes(
     b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)
@@ -33,6 +38,16 @@ def word_list(text: bytes) -> list[bytes]:
     return text.translate(_WORD_BYTES).split()
 
 
+def letters_apart(text: bytes) -> bytes:
+    """A UTF-8 text with spaces around each letter of scripts that set none between words."""
+    return _UNSPACED_BYTES.sub(rb" \g<0> ", text) if _UNSPACED_LEAD.search(text) else text
+
+
+def letters_apart_column(text: Column) -> Column:
+    """The same for a text column."""
+    return F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+
+
 def utf8_values(column: pa.Array) -> list[bytes]:
     """The texts of an Arrow string column as UTF-8 bytes; null is empty."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]

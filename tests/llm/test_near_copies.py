@@ -8,7 +8,10 @@ from math import ceil, comb
 
 import numpy as np
 
-from skylanes.llm import near_copies
+from pyspark.sql import functions as F
+
+from skylanes.llm import fingerprints, near_copies
+from skylanes.llm.text import letters_apart, letters_apart_column
 from tests.llm.support import ODD_TEXTS, documents
 
 
@@ -64,3 +67,23 @@ def test_groups_against_all_pairs(spark):
     kept = near_copies.without_near_copies(docs)
     assert {r.doc_id for r in kept.collect()} == set(root)
     assert near_copies.near_copy_groups(docs.limit(0)).count() == 0
+
+
+def test_small_edits_of_texts_without_spaces(spark):
+    draw = random.Random(8)
+    text = "".join(chr(draw.randint(0x4E00, 0x9000)) for _ in range(700))
+    other = "".join(chr(draw.randint(0x4E00, 0x9000)) for _ in range(700))
+    texts = [text, text[:350] + "字" + text[351:], other, "ไทย" + text]
+    groups = {r.doc_id: r.group_id for r in near_copies.near_copy_groups(documents(spark, texts)).collect()}
+    assert groups == {0: 0, 1: 0, 2: 2, 3: 0}
+    prints = [r.fingerprint for r in fingerprints.with_fingerprint(documents(spark, texts)).orderBy("doc_id").collect()]
+    pair = spark.createDataFrame([(prints[0], prints[1], prints[2])], "a array<bigint>, b array<bigint>, c array<bigint>")
+    near, far = pair.select(fingerprints.likeness(F.col("a"), F.col("b")), fingerprints.likeness(F.col("a"), F.col("c"))).first()
+    assert near > 0.8 and far == 0
+
+
+def test_letters_stand_apart_alike_in_bytes_and_columns(spark):
+    texts = [*ODD_TEXTS, "a中b “quoted” – café ありがとう ไทย 한국어 ꀀ 😀"]
+    found = documents(spark, texts).orderBy("doc_id").select(letters_apart_column(F.col("text"))).collect()
+    assert [r[0] for r in found] == [t if t is None else letters_apart(t.encode()).decode() for t in texts]
+    assert letters_apart("中文".encode()).decode().split() == ["中", "文"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -61,6 +62,14 @@ def test_license_spans_against_plain_search(spark):
     assert [(s.label, s.text) for s in misspelt] == [("apache", "apache licence")]
 
 
+def test_many_notices_in_one_text_take_time_in_proportion():
+    searches = [licenses.NoticeSearch("mit license", "mit")]
+    started = time.process_time()
+    spans = licenses.scan_text(b"mit license " * 80_000, searches)["spans"]
+    assert [s["word"] for s in spans] == list(range(0, 160_000, 2))
+    assert time.process_time() - started < 20  # counting words anew for each would take minutes
+
+
 def test_contamination_against_brute_force(spark):
     draw = random.Random(5)
     vocabulary = ["the", "of", "Élan", "élan", "x1", "word", "other", "K"]
