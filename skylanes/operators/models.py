@@ -191,6 +191,8 @@ def seasonal_shapes(traffic: DataFrame) -> DataFrame:
     sums = rows.groupBy(F.col("origin_country").alias("country"), "year", "week").agg(F.sum(MEASURE).alias("n"))
     sums = stage(sums, work_dir(traffic.sparkSession, "seasons"))
     weeks = sorted(r.week for r in sums.select("week").distinct().collect())
+    if not weeks:
+        return traffic.sparkSession.createDataFrame([], "country string, w1 double, travellers bigint")
     years = sums.groupBy("country", "year").agg(F.sum("n").alias("total")).where("total > 0")
     shares = sums.join(years, ["country", "year"]).withColumn("share", F.col("n") / F.col("total"))
     totals = years.groupBy("country").agg(F.count("*").alias("years"), F.sum("total").alias("travellers"))
@@ -212,9 +214,12 @@ def cluster_shapes(shapes: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     roots = shapes.withColumns({f"_{c}": F.sqrt(c) for c in cols})
     vectors = VectorAssembler(inputCols=[f"_{c}" for c in cols], outputCol="features").transform(roots)
     n = shapes.count()
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+    if n > 1:
+        clustered = KMeans(k=max(2, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors).transform(vectors)
+    else:  # nothing to tell apart
+        clustered = vectors.withColumn("cluster", F.lit(0))
     highest = F.greatest(*[F.col(c) for c in cols], F.lit(0.0))
     peak = F.coalesce(*[F.when(F.col(c) == highest, int(c[1:])) for c in cols])
-    return model.transform(vectors).select(
+    return clustered.select(
         "country", F.col("cluster").cast("int").alias("cluster"), peak.cast("int").alias("peak_week"), "travellers"
     )

@@ -253,8 +253,9 @@ def validate_extract_rows(spark: SparkSession, data_dir: str, output: str | None
     output = output or work_dir(spark, "validate_extract_rows")
     classified = qa.classify_rows(_t(spark, data_dir, "traffic_extract"), _t(spark, data_dir, "week_definitions"))
     status = F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
-    classified.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(output)
-    stored = spark.read.parquet(output)
+    split = classified.withColumn("status", status)
+    split.write.mode("errorifexists").partitionBy("status").parquet(output)
+    stored = spark.read.schema(split.schema).parquet(output)
     return stored.where(F.col("status") == "quarantine").select(*qa.QUARANTINE_COLUMNS)
 
 

@@ -7,8 +7,13 @@ from collections import defaultdict
 
 import numpy as np
 
+import pytest
+
 from skylanes.plans import flows as fj
 from skylanes.plans import models as mj
+from skylanes.operators.models import cluster_shapes, seasonal_shapes
+from skylanes.plans.quality import validate_extract_rows
+from tests import fixtures
 from tests.support import data_dir, duckdb_rows
 
 
@@ -84,3 +89,16 @@ def test_clusters_assign_every_country_once(spark):
     assert {r.cluster for r in rows} <= {0, 1, 2, 3}
     again = {r.country: r.cluster for r in mj.travel_pattern_clusters(spark, d).collect()}
     assert again == {r.country: r.cluster for r in rows}
+
+
+@pytest.mark.parametrize("trips", [[], fixtures.SAMPLE_TRIPS[3:4], fixtures.SAMPLE_TRIPS])
+def test_seasonal_clusters_of_few_countries(spark, trips):
+    found = cluster_shapes(seasonal_shapes(fixtures.sample_traffic(spark, trips))).collect()
+    assert {r.country for r in found} == {t[1] for t in trips if t[4] > 0}
+    assert all(r.peak_week == 1 for r in found)
+
+
+def test_validation_of_an_empty_extract(spark, scratch):
+    fixtures.sample_traffic(spark, []).write.parquet(f"{scratch}/traffic_extract.parquet")
+    fixtures.sample_calendar(spark).write.parquet(f"{scratch}/week_definitions.parquet")
+    assert validate_extract_rows(spark, scratch).count() == 0
