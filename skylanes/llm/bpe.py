@@ -27,9 +27,9 @@ from skylanes.llm.text import utf8_values
 # How byte-level BPE cuts a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces remembered per Python worker; beyond that the cache starts anew.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 250_000
 # New pieces that are merged together; more make larger arrays, not other results.
-NEW_PIECES = 300_000
+NEW_PIECES = 100_000
 _GAP, _MERGED = -1, -2
 # White space next to white space, where cutting at each space would be wrong.
 _WIDE_SPACE = re.compile(r"\s\s")
