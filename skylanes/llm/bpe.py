@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
 from itertools import chain
 
@@ -150,7 +150,7 @@ class PairIndexCodec:
             return self.words(text)
         return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Ids of each text as packed little-endian unsigned 32-bit numbers."""
         waiting: list[str] = []
         new: set[str] = set()
@@ -203,7 +203,7 @@ def encode_text(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: s
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = PairIndexCodec(tokenizer_json)
         for batch in batches:
-            texts = [x.decode("utf-8", "replace") for x in utf8_values(batch)]
+            texts = (x.decode("utf-8", "replace") for x in utf8_values(batch))
             yield pa.array(codec.encode(texts), pa.binary())
 
     return docs.withColumn(ids, encode(F.col(text)))

@@ -10,10 +10,11 @@ have its own without much memory.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ TRAINING_DOCS = 20_000
 # Longest character n-gram, with a space before and after the word.
 LONGEST_GRAM = 5
 # Words whose scores a Python worker remembers, and bytes of text whose new words are looked up together.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 TEXT_BYTES = 500_000
 _LETTER = regex.compile(r"\p{L}")
 _SPACE = 0x20
@@ -89,20 +90,32 @@ class Frequencies:
         return np.where(self.hashes[at] == hashes, at, -1)
 
 
+def word_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count words and n-grams by their hashes: ``lang, size, hash, n`` from ``lang, word, n``; words have size 0."""
+    for batch in batches:
+        for lang in batch["lang"].unique():
+            own = batch.filter(pc.equal(batch["lang"], lang))
+            spaced, uses = SpacedWords(list(utf8_values(own["word"]))), own["n"].to_numpy()
+            for size in range(LONGEST_GRAM + 1):
+                hashes, owner = spaced.gram_hashes(size) if size else (spaced.word_hashes(), np.arange(len(uses)))
+                hashes, at = np.unique(hashes, return_inverse=True)
+                columns = [pa.repeat(lang, len(hashes)), pa.repeat(pa.scalar(size, pa.int32()), len(hashes)), hashes.view(np.int64), np.bincount(at, uses[owner]).astype(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["lang", "size", "hash", "n"])
+
+
 class WordFirstModel:
     """Log frequencies of words and n-grams in each language."""
 
-    def __init__(self, langs: list[str], words: list[str], counts: list[int]) -> None:
-        """A language, one of its words and how often the language's texts use it, row by row."""
-        self.languages, lang = np.unique(np.array(langs, dtype=str), return_inverse=True)
-        self.languages = self.languages.tolist()
-        n = np.array(counts, float)
-        spaced = SpacedWords([w.encode() for w in words])
-        self.words = Frequencies(spaced.word_hashes(), lang, n, len(self.languages))
-        self.grams = []
-        for size in range(1, LONGEST_GRAM + 1):
-            hashes, owner = spaced.gram_hashes(size)
-            self.grams.append(Frequencies(hashes, lang[owner], n[owner], len(self.languages)))
+    def __init__(self, parts: pa.Table) -> None:
+        """``parts``: counts as ``word_parts`` gives them; equal ones add up."""
+        self.languages = sorted(parts["lang"].unique().to_pylist())
+        lang = pc.index_in(parts["lang"], pa.array(self.languages, parts["lang"].type)).to_numpy()
+        size, hashes, n = (parts[name].to_numpy() for name in ("size", "hash", "n"))
+        tables = []
+        for i in range(LONGEST_GRAM + 1):
+            own = size == i
+            tables.append(Frequencies(hashes[own].view(np.uint64), lang[own], n[own], len(self.languages)))
+        self.words, *self.grams = tables
 
     def word_scores(self, words: list[bytes]) -> np.ndarray:
         """Log frequencies of each word or, where it is unknown, means over its longest known n-grams."""
@@ -146,19 +159,22 @@ class Scorer:
         self.table[start : start + len(new)] = self.model.word_scores(list(new))
         self.place.update(zip(new, range(start, start + len(new))))
 
-    def predict(self, texts: list[bytes]) -> Iterator[tuple[str, float]]:
+    def predict(self, texts: Iterable[bytes]) -> Iterator[tuple[str, float]]:
         """The likeliest language of each text and its share of the likelihood; a text without letters is ``und``."""
-        start = 0
-        while start < len(texts):
-            end, size = start, 0
-            while end < len(texts) and size < TEXT_BYTES:
-                size += len(texts[end])
-                end += 1
-            words = [[w for w in word_list(t) if not w.isdigit()] for t in texts[start:end]]
-            if self.model.languages:
-                self.learn(words)
-            yield from map(self.language, texts[start:end], words)
-            start = end
+        some, size = [], 0
+        for text in texts:
+            some.append(text)
+            size += len(text)
+            if size >= TEXT_BYTES:
+                yield from self.predict_together(some)
+                some, size = [], 0
+        yield from self.predict_together(some)
+
+    def predict_together(self, texts: list[bytes]) -> Iterator[tuple[str, float]]:
+        words = [[w for w in word_list(t) if not w.isdigit()] for t in texts]
+        if self.model.languages:
+            self.learn(words)
+        return map(self.language, texts, words)
 
     def language(self, text: bytes, words: list[bytes]) -> tuple[str, float]:
         if not self.model.languages or not _LETTER.search(text.decode("utf-8", "replace")):
@@ -173,8 +189,9 @@ def learn_languages(docs: DataFrame, key: str = "doc_id", lang: str = "lang", te
     """Learn from all rows with a language, or from a sample of about ``TRAINING_DOCS`` of them."""
     rows = bounded_sample(docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()), key, TRAINING_DOCS)
     words = rows.select(F.col(lang).alias("lang"), F.explode(words_column(F.col(text))).alias("word"))
-    counts = words.groupBy("lang", ascii_lower(F.col("word")).alias("word")).agg(F.count("*").alias("n")).toArrow()
-    return WordFirstModel(*(counts[name].to_pylist() for name in ("lang", "word", "n")))
+    counts = words.groupBy("lang", ascii_lower(F.col("word")).alias("word")).agg(F.count("*").alias("n"))
+    parts = counts.mapInArrow(word_parts, "lang string, size int, hash bigint, n bigint")
+    return WordFirstModel(parts.groupBy("lang", "size", "hash").agg(F.sum("n").alias("n")).toArrow())
 
 
 def language_column(df: DataFrame, model: WordFirstModel, text: str = "text") -> Column:

@@ -37,8 +37,8 @@ SIZE = 256
 CLEARLY_LESS = 0.68
 # Texts compared with each other in one task, and their bytes.
 BLOCK, BLOCK_BYTES = 1_000, 4 << 20
-# Texts whose shingles are signed together.
-TOGETHER = 500
+# Texts that are signed together at most, and their shingles before no further text joins them.
+TOGETHER, SHINGLES_TOGETHER = 500, 100_000
 # Ids or groups of equal texts that are broadcast at most; more are joined by a shuffle.
 BROADCAST_ROWS = 3_000_000
 
@@ -146,7 +146,7 @@ def sign(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
-        ids, lengths, sets = [], [], []
+        ids, lengths, sets, waiting = [], [], [], 0
         for batch in batches:
             for i, text in zip(batch["id"].to_pylist(), utf8_values(batch["text"])):
                 own = shingler.shingles(text)
@@ -154,9 +154,10 @@ def sign(texts: DataFrame) -> DataFrame:
                     ids.append(i)
                     lengths.append(len(text))
                     sets.append(own)
-                if len(ids) == TOGETHER:
+                    waiting += len(own[0])
+                if len(ids) == TOGETHER or waiting >= SHINGLES_TOGETHER:
                     yield signed(ids, lengths, sets)
-                    ids, lengths, sets = [], [], []
+                    ids, lengths, sets, waiting = [], [], [], 0
         if ids:
             yield signed(ids, lengths, sets)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,8 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UNSPACED = r"[\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF]"
 _UNSPACED_BYTES = re.compile(rb"\xe0[\xb8-\xbb][\x80-\xbf]|\xe3[\x81-\x83\x90-\xbf][\x80-\xbf]|[\xe4-\xe9][\x80-\xbf][\x80-\xbf]")
 _UNSPACED_LEAD = re.compile(rb"[\xe0\xe3-\xe9]")
+# Texts that are copied out of an Arrow batch at once.
+SLICE_ROWS = 200
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _WORD_BYTES = bytes(
     b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)
@@ -48,9 +51,11 @@ def letters_apart_column(text: Column) -> Column:
     return F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
 
 
-def utf8_values(column: pa.Array) -> list[bytes]:
-    """The texts of an Arrow string column as UTF-8 bytes; null is empty."""
-    return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
+def utf8_values(column: pa.Array) -> Iterator[bytes]:
+    """The texts of an Arrow string column as UTF-8 bytes, copied a few at a time; null is empty."""
+    for start in range(0, len(column), SLICE_ROWS):
+        for value in column.slice(start, SLICE_ROWS).cast(pa.binary()).to_pylist():
+            yield value or b""
 
 
 def words_column(text: Column) -> Column:

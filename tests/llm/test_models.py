@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from skylanes.llm import class_lm, languages, toxicity
 from tests.llm.support import ODD_TEXTS, documents
@@ -36,11 +37,17 @@ def test_every_word_of_every_language_is_known(spark):
     assert sorted(model.words.find(languages.SpacedWords(words).word_hashes())) == list(range(380))
 
 
+def word_model(rows):
+    """A model of made-up words: language, word, uses."""
+    batches = [pa.RecordBatch.from_pylist([{"lang": lang, "word": w, "n": n} for lang, w, n in part]) for part in (rows[::2], rows[1::2]) if part]
+    return languages.WordFirstModel(pa.Table.from_batches(languages.word_parts(iter(batches))))
+
+
 def test_word_scores_against_plain_counting():
     draw = random.Random(9)
     word = lambda: "".join(draw.choices("abcé中", k=draw.randint(1, 7)))
     counts = {(draw.choice(["x", "y", "z"]), word()): draw.randint(1, 9) for _ in range(300)}
-    model = languages.WordFirstModel([k[0] for k in counts], [k[1] for k in counts], list(counts.values()))
+    model = word_model([(*k, n) for k, n in counts.items()])
     tables = [{} for _ in range(6)]  # words, then n-grams by size: counts per language
     for (lang, w), n in counts.items():
         padded = f" {w} "
@@ -62,7 +69,7 @@ def test_word_scores_against_plain_counting():
 
 
 def test_numbers_like_letters_are_no_letters():
-    scorer = languages.Scorer(languages.WordFirstModel(["aa"], ["word"], [1]))
+    scorer = languages.Scorer(word_model([("aa", "word", 1)]))
     assert [lang for lang, _ in scorer.predict(["½ ² Ⅷ".encode(), b"x", b"", b"12"])] == ["und", "aa", "und", "und"]
 
 
