@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylanes.llm import bpe, class_lm, contamination, fingerprints, languages, licenses, main_text, near_copies as near_copies_of, neighbours, rank_bpe, toxicity, warc
-from skylanes.llm.text import in_fold, tokenizer_file
+from skylanes.llm.text import few_texts_at_once, in_fold, tokenizer_file
 from skylanes.session import work_dir
 from skylanes.sources.tables import read_table
 
@@ -30,6 +30,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; return the number of tokens and digests of ids and text."""
+    few_texts_at_once(spark)
     with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
     ids = bpe.encode_text(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer).drop("text")
@@ -43,6 +44,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document by token ranks; return the number of tokens and digests of ids and bytes."""
+    few_texts_at_once(spark)
     ranks = rank_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     ids = rank_bpe.encode_by_rank(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks).drop("text")
     return rank_bpe.decode_by_rank(ids, ranks).select(

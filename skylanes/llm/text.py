@@ -12,7 +12,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylanes.session import work_dir
@@ -23,6 +23,8 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UNSPACED = r"[\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF]"
 _UNSPACED_BYTES = re.compile(rb"\xe0[\xb8-\xbb][\x80-\xbf]|\xe3[\x81-\x83\x90-\xbf][\x80-\xbf]|[\xe4-\xe9][\x80-\xbf][\x80-\xbf]")
 _UNSPACED_LEAD = re.compile(rb"[\xe0\xe3-\xe9]")
+# Rows of an Arrow batch of whole texts.
+BATCH_TEXTS = 1_000
 # Texts that are copied out of an Arrow batch at once.
 SLICE_ROWS = 200
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -73,6 +75,11 @@ def in_fold(key: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def few_texts_at_once(spark: SparkSession) -> None:
+    """Let Python get the session's rows ``BATCH_TEXTS`` at a time: whole texts are long, and tasks share memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to the shared folder and read it back.
 
