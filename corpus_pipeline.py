@@ -11,25 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylanes.llm import bpe, contamination, languages, near_copies, toxicity
-from skylanes.llm.text import stage, tokenizer_file
+from skylanes.llm.text import few_texts_at_once, stage, tokenizer_file
 from skylanes.sources.tables import read_table
 
 
-# Texts that Python gets at once. Whole texts are long, so few keep memory low; encoding is much cheaper for many.
-FEW_TEXTS, MANY_TEXTS = 1_000, 10_000
-
-
-def hand_over(spark: SparkSession, texts: int) -> None:
-    """Set the session's batch size for the stage that follows; it holds until the stage's table is written."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", texts)
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a single letter; give the others without a language the predicted one.
 
     Where no document has a language to learn from, theirs stays null.
     """
-    hand_over(spark, FEW_TEXTS)
+    few_texts_at_once(spark)
     model = languages.learn_languages(docs)
     kept = docs.where(F.col("text").rlike(r"\p{L}"))
     predicted = F.nullif(languages.language_column(kept, model)["lang_pred"], F.lit(languages.UNKNOWN))
@@ -38,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity model marks."""
-    hand_over(spark, FEW_TEXTS)
+    few_texts_at_once(spark)
     machine = toxicity.learn_toxicity(docs, read_table(spark, sf_dir, "labels"))
     scored = docs.withColumn("_toxicity", toxicity.toxicity_column(docs, machine))
     return scored.where(F.col("_toxicity") < toxicity.THRESHOLD).drop("_toxicity")
@@ -46,7 +37,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies keep the document with the smallest id."""
-    hand_over(spark, FEW_TEXTS)
+    few_texts_at_once(spark)
     return near_copies.without_near_copies(docs)
 
 
@@ -57,7 +48,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids, their number, and whether decoding them gives the text again."""
-    hand_over(spark, MANY_TEXTS)
+    few_texts_at_once(spark)
     with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
     decoded = bpe.decode_ids(bpe.encode_text(docs, tokenizer), tokenizer, text="_decoded")
