@@ -153,9 +153,10 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a class-based and a unigram model; a tenth of the documents teaches nothing."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = in_fold(F.col("doc_id"), 10, 0)
-    model, counts = class_lm.learn_class_model(docs.where(~held_out))
+    few_texts_at_once(spark)
+    model, words = class_lm.learn_class_model(docs.where(~held_out))
     unigram = math.log10(model.total + class_lm.SMOOTHING * (model.distinct + 1))
-    return class_lm.score_texts(docs, model, counts).select(
+    return class_lm.score_texts(docs, model, words).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -102,6 +102,7 @@ def test_class_model_counts_and_probabilities(spark):
     texts = [*ODD_TEXTS, *[" ".join(draw.choices(["The", "cat", "dog", "runs", "sits"], k=30)) for _ in range(40)]]
     docs = documents(spark, texts)
     model, counts = class_lm.learn_class_model(docs)
+    assert class_lm.learn_class_model(docs.limit(0))[0].total == 0
     plain = Counter(w for t in texts for w in class_lm.tokens((t or "").encode()))
     assert {bytes(r.word): r.n for r in counts.collect()} == plain
     assert (model.total, model.distinct) == (plain.total(), len(plain))
@@ -119,3 +120,63 @@ def test_exchange_finds_planted_classes():
     pairs = np.where((kind[:, None] + 1) % 3 == kind[None, :], draw.integers(20, 40, (size, size)), 0).astype(float)
     found = class_lm.exchange_clusters(pairs, classes=3, sweeps=50)
     assert len({(a, b) for a, b in zip(kind, found)}) == 3
+
+
+def test_every_word_gets_its_class_by_what_it_follows(spark):
+    # Made-up words of four kinds that follow each other in a fixed order; far more words than are clustered one by one.
+    draw = random.Random(8)
+    kinds = [[f"{draw.randrange(10**9):x}" for _ in range(700)] for _ in range(4)]
+    docs = documents(spark, [" ".join(draw.choice(kinds[i % 4]) for i in range(400)) for _ in range(400)])
+    model, vocabulary = class_lm.learn_class_model(docs)
+    kind_of = {w.encode(): k for k, words in enumerate(kinds) for w in words}
+    members = {}
+    for row in vocabulary.where("n > 20").collect():
+        if row.word:
+            members.setdefault(row["class"], Counter())[kind_of[bytes(row.word)]] += 1
+    assert sum(c.total() for c in members.values()) > 2500
+    assert sum(max(c.values()) for c in members.values()) > 0.95 * sum(c.total() for c in members.values())
+
+
+def test_profiles_and_scores_against_plain_counting(spark, monkeypatch):
+    draw = random.Random(5)
+    texts = [*ODD_TEXTS, *[" ".join(draw.choices([f"w{i}" for i in range(900)], k=draw.randint(0, 90))) for _ in range(60)]]
+    docs = documents(spark, texts).repartition(3)
+    monkeypatch.setattr(class_lm, "FREQUENT_WORDS", 100)  # so that some words are joined in
+    model, vocabulary = class_lm.learn_class_model(docs)
+    words = {bytes(r.word): (r.n, r["class"]) for r in vocabulary.collect()}
+    assert class_lm.OWN_WORDS <= len(model.places) < len(words)
+    assert {w: n for w, (n, _) in words.items()} == Counter(w for t in texts for w in class_lm.tokens((t or "").encode()))
+    own = [w for w, _ in sorted(words.items(), key=lambda p: (-p[1][0], p[0]))][: class_lm.OWN_WORDS]
+    classes = class_lm.exchange_clusters(class_lm.item_pairs(docs, own))
+    history = lambda w: classes[class_lm.Items(own)[w]]
+    spoken = [[b"", *class_lm.tokens((t or "").encode())] for t in texts]
+    follows = Counter((history(a), words[b][1]) for s in spoken for a, b in zip(s, s[1:]))
+    after, size = Counter(), Counter()
+    for (h, k), n in follows.items():
+        after[h] += n
+        size[k] += n
+    kinds = Counter(k for _, k in words.values())
+
+    def plain(text):
+        total, before = 0.0, b""
+        for w in class_lm.tokens((text or "").encode()):
+            n, k = words[w]
+            h = history(before)
+            total += math.log10((follows[h, k] + 0.1) / (after[h] + 0.1 * class_lm.CLASSES))
+            total += math.log10((n + 0.1) / (size[k] + 0.1 * (kinds[k] + 1)))
+            before = w
+        return total
+
+    scores = {r.doc_id: r.log10_probability for r in class_lm.score_texts(docs, model, vocabulary).collect()}
+    assert all(abs(scores[i] - plain(t)) < 1e-6 * (1 + abs(scores[i])) for i, t in enumerate(texts))
+
+
+def test_sweeps_never_make_the_words_less_likely(spark):
+    draw = np.random.default_rng(3)
+    before = draw.poisson(draw.gamma(0.3, 4, (500, class_lm.CLASSES)))
+    profiles = spark.createDataFrame(pa.Table.from_batches([class_lm.profile_batch([b"%d" % i for i in range(500)], before)]))
+    start = np.zeros((class_lm.CLASSES, class_lm.CLASSES))
+    np.add.at(start.T, np.arange(500) % class_lm.CLASSES, before)
+    likely = lambda t: (t * np.log(np.maximum(t, 1e-9) / np.maximum(t.sum(axis=0), 1e-9))).sum()
+    reached = [likely(start), *(likely(class_lm.exchange_words(profiles, start, n)[0]) for n in (1, 3))]
+    assert reached[0] < reached[1] < reached[2]
