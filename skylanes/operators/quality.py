@@ -7,7 +7,7 @@ or calendar, so the wide rows are never shuffled to satisfy a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylanes.functions.columns import month_token
@@ -93,16 +93,21 @@ def quarantined_rows(traffic: DataFrame, calendar: DataFrame) -> DataFrame:
     return classify_rows(traffic, calendar).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
+def line_digest() -> Column:
+    """A 256-bit digest of all provider columns of an extract line, in which NULL and empty text differ."""
+    line = F.to_json(F.struct(*TRAFFIC_COLUMNS), {"ignoreNullFields": "false"})
+    return F.unhex(F.sha2(line.cast("binary"), 256))
+
+
 def duplicate_extract_rows(traffic: DataFrame) -> DataFrame:
     """Groups of identical extract lines (all 35 provider columns) with more than one member.
 
-    Lines are grouped by a 256-bit digest of all their columns, in which NULL
-    and empty text differ; besides it only the reported columns are shuffled.
+    Lines are grouped by their digest; besides it only the reported columns
+    are shuffled.
     """
-    line = F.to_json(F.struct(*TRAFFIC_COLUMNS), {"ignoreNullFields": "false"})
     shown = ["origin_airport", "destination_airport", "year", "week", "route", MEASURE]
     groups = (
-        traffic.select(F.unhex(F.sha2(line.cast("binary"), 256)).alias("_line"), *shown, "source_file")
+        traffic.select(line_digest().alias("_line"), *shown, "source_file")
         .groupBy("_line", *shown)
         .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct("source_file").alias("files"))
     )

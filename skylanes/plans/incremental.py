@@ -104,7 +104,7 @@ def record_loads(spark: SparkSession, state: LoadState, level: str, files: DataF
     """
     ledger = state.read_ledger(spark)
     done = ledger.where(F.col("level") == F.lit(level)).select("source_file")
-    top = ledger.agg(F.max("entry_id")).first()[0] or 0
+    top = state.read_entries(spark).agg(F.max("entry_id")).first()[0] or 0
     entries = files.join(done, "source_file", "left_anti").select(
         (F.lit(top + 1) + F.monotonically_increasing_id()).alias("entry_id"),
         F.lit(run).cast("long").alias("run_id"),

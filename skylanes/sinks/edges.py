@@ -96,6 +96,11 @@ def write_weekly_edges(
     writer.partitionBy(*partition_by).csv(path)
 
 
+def write_empty_list(spark: SparkSession, path: str) -> None:
+    """Replace the edge list of one week, in folder ``path``, by one with a header only."""
+    spark.createDataFrame([], EDGE_SCHEMA).coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+
+
 def read_weekly_edges(spark: SparkSession, path: str, partition_types: dict[str, T.DataType] | None = None) -> DataFrame:
     """Read weekly edge lists back; ``week_start`` (and ``level``) come from folder names."""
     partition_types = partition_types or {"week_start": T.DateType()}

@@ -8,6 +8,7 @@ Layout below the state folder:
 - ``flows/``: dated flows per loaded file, partitioned by level, week and load.
 - ``runs/``: the numbers of all loads begun. Flows count once the ledger has
   their load's number, so what a stopped load left behind is never read.
+- ``undone/``: loads taken back, and the files whose flows no longer count.
 - ``published/``: the weekly edge lists, CSV, one folder per level and week.
 
 A week's published edges are always recomputed as baseline plus stored file
@@ -41,8 +42,8 @@ LEDGER_SCHEMA = T.StructType(
 )
 FLOW_SCHEMA = "source_file string, orig string, dest string, cnt bigint, level string, week_start date, run_id bigint"
 BASELINE_SCHEMA = "level string, week_start date, orig string, dest string, cnt bigint"
-
-
+# A load taken back at a level (no source_file), or a file whose flows from that load no longer count.
+UNDONE_DDL = "level string, run_id bigint, source_file string"
 UNDATED_DDL = "file_name string, orig string, dest string, cnt bigint, level string"
 
 
@@ -74,6 +75,10 @@ class LoadState:
     def runs(self) -> str:
         return f"{self.root}/runs"
 
+    @property
+    def undone(self) -> str:
+        return f"{self.root}/undone"
+
     @property
     def set_aside(self) -> str:
         return f"{self.root}/set_aside"
@@ -99,6 +104,27 @@ class LoadState:
         return spark.read.schema(UNDATED_DDL).parquet(self.undated)
 
     def read_ledger(self, spark: SparkSession) -> DataFrame:
+        """Entries of the loads that count, without those taken back."""
+        entries = self.read_entries(spark)
+        if not exists(spark, self.undone):
+            return entries
+        undone = self.read_undone(spark).where("source_file IS NULL").select("level", "run_id").distinct()
+        kept = entries.join(bounded_broadcast(undone, SMALL_BROADCAST_ROWS), ["level", "run_id"], "left_anti")
+        return kept.select(*LEDGER_SCHEMA.fieldNames())
+
+    def read_undone(self, spark: SparkSession) -> DataFrame:
+        if exists(spark, self.undone):
+            return spark.read.schema(UNDONE_DDL).parquet(self.undone)
+        return spark.createDataFrame([], UNDONE_DDL)
+
+    def read_runs(self, spark: SparkSession) -> DataFrame:
+        """Numbers of all loads that this state began."""
+        if exists(spark, self.runs):
+            return spark.read.schema("run_id bigint").parquet(self.runs)
+        return spark.createDataFrame([], "run_id bigint")
+
+    def read_entries(self, spark: SparkSession) -> DataFrame:
+        """All entries ever made, also of loads taken back."""
         if exists(spark, self.ledger):
             return spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger)
         return spark.createDataFrame([], LEDGER_SCHEMA)
@@ -116,9 +142,7 @@ class LoadState:
 
     def begin_run(self, spark: SparkSession) -> int:
         """A number that no load has had, stopped ones included."""
-        begun = self.read_ledger(spark).select("run_id")
-        if exists(spark, self.runs):
-            begun = begun.unionByName(spark.read.schema("run_id bigint").parquet(self.runs))
+        begun = self.read_entries(spark).select("run_id").unionByName(self.read_runs(spark))
         run = (begun.agg(F.max("run_id")).first()[0] or 0) + 1
         spark.createDataFrame([(run,)], "run_id bigint").coalesce(1).write.mode("append").parquet(self.runs)
         return run
@@ -131,19 +155,39 @@ class LoadState:
         own = self.read_flows(flows.sparkSession).where((F.col("level") == level) & (F.col("run_id") == run))
         return sorted(r[0] for r in own.select("week_start").distinct().collect())
 
-    def week_parts(self, spark: SparkSession, level: str, weeks: Sequence[date], run: int) -> DataFrame:
+    def counted_flows(self, spark: SparkSession, level: str, run: int | None = None) -> DataFrame:
+        """Stored flows of finished loads, and of ``run``, whose files have not been taken back."""
+        finished = self.read_entries(spark).where(F.col("level") == level).select("run_id")
+        if run is not None:
+            finished = finished.unionByName(spark.range(run, run + 1).toDF("run_id"))
+        flows = self.read_flows(spark).where(F.col("level") == level)
+        flows = flows.join(bounded_broadcast(finished.distinct(), SMALL_BROADCAST_ROWS), "run_id", "left_semi")
+        if not exists(spark, self.undone):
+            return flows
+        return without_files(flows, self.read_undone(spark).where(F.col("level") == level))
+
+    def week_parts(
+        self, spark: SparkSession, level: str, weeks: Sequence[date], run: int | None = None, leaving: DataFrame | None = None
+    ) -> DataFrame:
         """All that ``weeks`` are made of: the baseline, the flows of finished loads and those of ``run``.
 
-        Other weeks' partitions are not read.
+        ``leaving`` (``run_id, source_file``) names files to leave out. Other
+        weeks' partitions are not read.
         """
         chosen = (F.col("level") == level) & F.col("week_start").isin(list(weeks))
-        finished = self.read_ledger(spark).where(F.col("level") == level).select("run_id")
-        finished = finished.unionByName(spark.range(run, run + 1).toDF("run_id")).distinct()
-        flows = self.read_flows(spark).where(chosen).join(bounded_broadcast(finished, SMALL_BROADCAST_ROWS), "run_id", "left_semi")
+        flows = self.counted_flows(spark, level, run).where(chosen)
+        if leaving is not None:
+            flows = without_files(flows, leaving)
         columns = ("week_start", "orig", "dest", "cnt")
         return self.read_baseline(spark).where(chosen).select(*columns).unionByName(flows.select(*columns))
 
 
+def without_files(flows: DataFrame, files: DataFrame) -> DataFrame:
+    """``flows`` without those that the loads in ``files`` (``run_id, source_file``) stored for the named files."""
+    named = files.where("source_file IS NOT NULL").select("run_id", "source_file").distinct()
+    return flows.join(bounded_broadcast(named, SMALL_BROADCAST_ROWS), ["run_id", "source_file"], "left_anti")
+
+
 def adopt_existing(
     spark: SparkSession, state: LoadState, ledger: DataFrame, published: DataFrame, level: str | None = None
 ) -> None:
