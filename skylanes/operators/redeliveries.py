@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from skylanes.operators.flows import MEASURE
 from skylanes.operators.joins import SMALL_BROADCAST_ROWS, bounded_broadcast
 from skylanes.operators.quality import line_digest
+from skylanes.session import work_dir
+from skylanes.sinks.layout import stage
 
 # What flows are made from.
 FLOW_INPUTS = ("origin_airport", "destination_airport", "origin_country", "destination_country", "year", "week")
@@ -27,15 +29,16 @@ def without_repeats(traffic: DataFrame) -> DataFrame:
     columns are. Such lines become one row with their travellers multiplied.
 
     Only files with re-deliveries are compared line by line; all others pass
-    without a shuffle.
+    without a shuffle. The names of the former are found once and staged.
     """
-    files = traffic.select("source_file").distinct().withColumn("delivery", first_delivery("source_file"))
-    several = files.groupBy("delivery").agg(F.count("*").alias("files")).where("files > 1")
-    again = bounded_broadcast(files.join(several, "delivery").select("source_file", "delivery"), SMALL_BROADCAST_ROWS)
+    files = traffic.select("source_file").distinct().groupBy(first_delivery("source_file").alias("delivery"))
+    several = files.agg(F.collect_set("source_file").alias("files")).where(F.size("files") > 1)
+    names = several.select(F.explode("files").alias("source_file"), "delivery")
+    again = bounded_broadcast(stage(names, work_dir(traffic.sparkSession, "redelivered_files")), SMALL_BROADCAST_ROWS)
     line = ["delivery", "_line", *FLOW_INPUTS, MEASURE]
     merged = (
-        traffic.select("source_file", line_digest().alias("_line"), *FLOW_INPUTS, MEASURE)
-        .join(again, "source_file")
+        traffic.join(again, "source_file")
+        .select("source_file", "delivery", line_digest().alias("_line"), *FLOW_INPUTS, MEASURE)
         .groupBy(*line, "source_file")
         .agg(F.count("*").alias("_times"))
         .groupBy(*line)

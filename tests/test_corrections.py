@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from skylanes.operators.redeliveries import without_repeats
 from skylanes.plans import corrections, incremental
 from skylanes.sinks.load_state import LEDGER_SCHEMA, LoadState
 from tests import fixtures
@@ -95,3 +96,12 @@ def test_overlap_counts_once_and_repeats_stay(spark, scratch):
     found = corrections.merge_redeliveries(spark, traffic, fixtures.sample_calendar(spark), output=scratch)
     assert spark_rows(found) == [(WEEKS[0], "US", "UA", 2 * 1 + 3 * 10 + 2 * 100 + 1000)]
     assert corrections.merge_redeliveries(spark, traffic.limit(0), fixtures.sample_calendar(spark)).count() == 0
+
+
+def test_only_redelivered_lines_are_digested(spark):
+    """The line digest stands above the join that picks re-delivered files, so other lines never pay for it."""
+    rows = trips(spark, 1, "2015_01")
+    plan = without_repeats(rows)._jdf.queryExecution().optimizedPlan().toString()
+    digest = next(line for line in plan.splitlines() if "sha2" in line)
+    join = next(line for line in plan.splitlines() if "Join Inner" in line)
+    assert plan.index(digest) < plan.index(join)
