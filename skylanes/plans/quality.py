@@ -246,15 +246,17 @@ def airports_without_admin(spark: SparkSession, data_dir: str, level: str = "adm
 def validate_extract_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split extract rows into a typed valid table and a quarantine with reasons.
 
-    Both are written once, as one Parquet table partitioned by ``status``
-    (below ``output``, or a fresh folder under the shared folder); the
-    quarantined rows are returned from what was written.
+    Both are written as one Parquet table partitioned by ``status`` (below
+    ``output``, or a fresh folder under the shared folder), each part on its
+    own, since a write of both at once would first sort all rows by status.
+    The quarantined rows are returned from what was written.
     """
     output = output or work_dir(spark, "validate_extract_rows")
     classified = qa.classify_rows(_t(spark, data_dir, "traffic_extract"), _t(spark, data_dir, "week_definitions"))
     status = F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
     split = classified.withColumn("status", status)
-    split.write.mode("errorifexists").partitionBy("status").parquet(output)
+    for part in ("valid", "quarantine"):
+        split.where(F.col("status") == part).drop("status").write.mode("errorifexists").parquet(f"{output}/status={part}")
     stored = spark.read.schema(split.schema).parquet(output)
     return stored.where(F.col("status") == "quarantine").select(*qa.QUARANTINE_COLUMNS)
 
