@@ -11,18 +11,35 @@ lifted.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylanes.functions.columns import WEEKLY_MARKER, dataset_name, is_weekly_extract
-from skylanes.schemas import TRAFFIC_SCHEMA
+from skylanes.functions.columns import WEEKLY_MARKER
+from skylanes.schemas import TRAFFIC_COLUMNS, TRAFFIC_SCHEMA
 from skylanes.sinks.layout import by_output_partition, exists
 
 
-def extract_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame of extract rows with ``source_file`` and ``dataset``."""
+_MONTH_GLOB = "[0-9]" * 4 + "_" + "[0-9]" * 2
+# The names that ``is_weekly_extract`` accepts, tested once per file instead of once per row.
+WEEKLY_GLOB = f"{{*{WEEKLY_MARKER}*{_MONTH_GLOB}*,*{_MONTH_GLOB}*{WEEKLY_MARKER}*}}"
+# Open files a task may have before it sorts its rows by output partition.
+OPEN_FILES = 32
+
+
+def extract_stream(
+    spark: SparkSession,
+    folder: str,
+    max_files_per_trigger: int | None = None,
+    columns: Sequence[str] = tuple(TRAFFIC_COLUMNS),
+) -> DataFrame:
+    """A streaming DataFrame of the extract's ``columns`` and ``source_file``.
+
+    A batch cannot drop columns from the read any more, so jobs name the ones
+    they use. The header and each line's number of fields are always checked;
+    only values of the named columns are converted.
+    """
     reader = (
         spark.readStream.schema(TRAFFIC_SCHEMA)
         .option("header", True)
@@ -32,17 +49,12 @@ def extract_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
         .option("mode", "FAILFAST")
         .option("maxFileAge", "36500d")
         .option("latestFirst", False)
-        .option("pathGlobFilter", f"*{WEEKLY_MARKER}*")
+        .option("columnPruning", False)
+        .option("pathGlobFilter", WEEKLY_GLOB)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.csv(folder)
-    name = F.col("_metadata.file_name")
-    return (
-        df.withColumn("source_file", name)
-        .withColumn("dataset", dataset_name(name))
-        .where(is_weekly_extract("source_file"))
-    )
+    return reader.csv(folder).select(*columns, F.col("_metadata.file_name").alias("source_file"))
 
 
 def run_to_end(
@@ -73,6 +85,16 @@ def replace_file_partitions(df: DataFrame, path: str, partition_by: tuple[str, .
     )
 
 
+def replace_files_in_place(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
+    """Like ``replace_file_partitions``, for rows as they come from the delivered files.
+
+    Each task reads whole files or parts of one, so it writes to few
+    partitions: rows are neither shuffled nor sorted.
+    """
+    df.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES)  # of the batch's own session
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
 def append_new(df: DataFrame, path: str, keys: list[str]) -> None:
     """Append rows whose ``keys`` are not yet in the table at ``path`` (NULL-free keys)."""
     spark = df.sparkSession

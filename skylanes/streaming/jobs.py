@@ -15,10 +15,18 @@ from pyspark.sql import types as T
 from skylanes.operators.flows import MEASURE, od_flows
 from skylanes.operators.joins import LOOKUP_BROADCAST_ROWS, SMALL_BROADCAST_ROWS, bounded_broadcast
 from skylanes.operators.quality import QUARANTINE_COLUMNS, classify_rows
+from skylanes.operators.redeliveries import FLOW_INPUTS
 from skylanes.plans.incremental import publish_files, read_published, record_loads, staged_files
 from skylanes.schemas import parse_level
 from skylanes.sinks.load_state import LoadState, adopt_existing
-from skylanes.streaming.files import append_new, exists, extract_stream, replace_file_partitions, run_to_end
+from skylanes.streaming.files import (
+    append_new,
+    exists,
+    extract_stream,
+    replace_file_partitions,
+    replace_files_in_place,
+    run_to_end,
+)
 
 FILE_BROADCAST_ROWS = SMALL_BROADCAST_ROWS * 10
 
@@ -37,7 +45,8 @@ def weekly_flows_stream(
         sums = od_flows(batch, "admin0", keys=("source_file", "year", "week"))
         replace_file_partitions(sums, store)
 
-    run_to_end(extract_stream(spark, folder, max_files_per_trigger), handle, f"{state}/checkpoint")
+    columns = ("origin_country", "destination_country", "year", "week", MEASURE)
+    run_to_end(extract_stream(spark, folder, max_files_per_trigger, columns), handle, f"{state}/checkpoint")
     return weekly_totals(spark, store)
 
 
@@ -68,7 +77,8 @@ def stream_file_audit(
         rows = counts.join(bounded_broadcast(delivered, FILE_BROADCAST_ROWS), "source_file", "left")
         append_new(rows.select("source_file", "delivered_at", "rows", "travellers", "null_measures"), audit, ["source_file"])
 
-    run_to_end(extract_stream(spark, folder, max_files_per_trigger), handle, f"{state}/checkpoint")
+    columns = (MEASURE,)
+    run_to_end(extract_stream(spark, folder, max_files_per_trigger, columns), handle, f"{state}/checkpoint")
     schema = "source_file string, delivered_at timestamp, rows bigint, travellers bigint, null_measures bigint"
     if not exists(spark, audit):
         return spark.createDataFrame([], schema)
@@ -80,15 +90,16 @@ def stream_quarantine(
 ) -> DataFrame:
     """Split arriving rows into a clean table and a quarantine with reasons.
 
-    Both tables are partitioned by source file and each batch replaces its
+    Both are written in one pass over the files, below ``status=clean`` and
+    ``status=quarantine``, partitioned by source file; each batch replaces its
     files' partitions. Returns the quarantine.
     """
-    clean, quarantine = f"{state}/clean", f"{state}/quarantine"
+    store = f"{state}/rows"
 
     def handle(batch: DataFrame, _epoch: int) -> None:
-        classified = classify_rows(batch.drop("dataset"), calendar)
-        replace_file_partitions(classified.where(F.col("reason").isNull()).drop("reason"), clean)
-        replace_file_partitions(classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS), quarantine)
+        status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+        split = classify_rows(batch, calendar).withColumn("status", status)
+        replace_files_in_place(split, store, ("status", "source_file"))
 
     run_to_end(extract_stream(spark, folder, max_files_per_trigger), handle, f"{state}/checkpoint")
     schema = T.StructType(
@@ -100,11 +111,11 @@ def stream_quarantine(
             T.StructField("week", T.IntegerType()),
             T.StructField(MEASURE, T.LongType()),
             T.StructField("reason", T.StringType()),
+            T.StructField("status", T.StringType()),
         ]
     )
-    if not exists(spark, quarantine):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(quarantine).select(*QUARANTINE_COLUMNS)
+    stored = spark.read.schema(schema).parquet(store) if exists(spark, store) else spark.createDataFrame([], schema)
+    return stored.where(F.col("status") == "quarantine").select(*QUARANTINE_COLUMNS)
 
 
 def stream_unmapped_airports(
@@ -138,7 +149,8 @@ def stream_unmapped_airports(
         ).select("airport", F.col("f.source_file").alias("first_file"), F.col("f.delivered_at").alias("first_seen"))
         append_new(first, alerts, ["airport"])
 
-    run_to_end(extract_stream(spark, folder, max_files_per_trigger), handle, f"{state}/checkpoint")
+    columns = ("origin_airport", "destination_airport")
+    run_to_end(extract_stream(spark, folder, max_files_per_trigger, columns), handle, f"{state}/checkpoint")
     if not exists(spark, by_file):
         return spark.createDataFrame([], "airport string, first_file string, first_seen timestamp, rows bigint")
     schema = "airport string, rows bigint, delivered_at timestamp, source_file string"
@@ -183,7 +195,8 @@ def incremental_stream(
         append_new(merged.select("week_start").distinct(), touched_log, ["week_start"])
         record_loads(spark, load_state, level, files, run)
 
-    run_to_end(extract_stream(spark, folder, max_files_per_trigger), handle, f"{load_state.root}/checkpoint")
+    columns = (*FLOW_INPUTS, MEASURE)
+    run_to_end(extract_stream(spark, folder, max_files_per_trigger, columns), handle, f"{load_state.root}/checkpoint")
     if not exists(spark, touched_log):
         return spark.createDataFrame([], "week_start date, orig string, dest string, cnt bigint")
     touched = bounded_broadcast(spark.read.parquet(touched_log), SMALL_BROADCAST_ROWS)
