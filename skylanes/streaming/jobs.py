@@ -8,6 +8,8 @@ from the checkpoint. Each returns its result table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,7 @@ from skylanes.operators.quality import QUARANTINE_COLUMNS, classify_rows
 from skylanes.operators.redeliveries import FLOW_INPUTS
 from skylanes.plans.incremental import publish_files, read_published, record_loads, staged_files
 from skylanes.schemas import parse_level
+from skylanes.sinks.layout import stage
 from skylanes.sinks.load_state import LoadState, adopt_existing
 from skylanes.streaming.files import (
     append_new,
@@ -185,6 +188,7 @@ def incremental_stream(
     touched_log = f"{load_state.root}/touched"
 
     def handle(batch: DataFrame, _epoch: int) -> None:
+        batch = stage(batch, f"{load_state.staging(uuid.uuid4().hex)}/rows")  # the files are read and parsed once
         done = load_state.read_ledger(spark).where(F.col("level") == F.lit(level)).select("source_file")
         new = batch.select("source_file").distinct().join(done, "source_file", "left_anti")
         files = staged_files(load_state, new)
