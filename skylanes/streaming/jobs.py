@@ -145,12 +145,13 @@ def stream_unmapped_airports(
         ).where(F.col("airport").isNotNull())
         unknown = used.join(codes, F.col("airport") == F.col("iata_code"), "left_anti")
         per_file = unknown.groupBy("source_file", "airport").agg(F.count(F.lit(1)).alias("rows"))
-        per_file = per_file.join(bounded_broadcast(delivered, FILE_BROADCAST_ROWS), "source_file", "left")
+        per_file = per_file.join(bounded_broadcast(delivered, FILE_BROADCAST_ROWS), "source_file", "left").persist()
         replace_file_partitions(per_file, by_file)
         first = per_file.groupBy("airport").agg(
             F.min(F.struct("delivered_at", "source_file")).alias("f")
         ).select("airport", F.col("f.source_file").alias("first_file"), F.col("f.delivered_at").alias("first_seen"))
         append_new(first, alerts, ["airport"])
+        per_file.unpersist()
 
     columns = ("origin_airport", "destination_airport")
     run_to_end(extract_stream(spark, folder, max_files_per_trigger, columns), handle, f"{state}/checkpoint")
